@@ -1,18 +1,18 @@
-"""Global ranks and running totals without a single-partition window.
+"""Global ranks and running aggregates without a single-partition window.
 
 ``row_number() OVER (ORDER BY ...)`` with no partition runs in one task, so it
 does not scale. Here the rows are range-partitioned on the ordering, sorted
 within each partition and pinned with a reliable checkpoint (range bounds are
 sampled, so recomputation could move rows between partitions). The position
 inside a partition comes from ``monotonically_increasing_id`` taken on the
-sorted rows; per-partition counts (one row per partition, a bounded table)
-give each partition's offset. The result equals a global ``row_number`` over a
-total order.
+sorted rows; per-partition summaries (one row per partition, a table bounded
+by the partition count) give each partition's offset. The result equals a
+global ``row_number`` / running aggregate over a total order.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -29,19 +29,20 @@ def global_rank(
     df: DataFrame,
     order: Sequence[Column | str],
     rank_col: str = "rank",
-    running: str | None = None,
-    running_col: str = "running_total",
+    running: Mapping[str, tuple[str, str]] | None = None,
     partitions: int | None = None,
 ) -> DataFrame:
     """Add a 1-based ``rank_col`` following ``order`` (should be a total order).
 
-    String names sort ascending with NULLs first. With ``running`` set, also add
-    ``running_col``: the sum of that column over all rows up to and including
-    this one in the order.
+    String names sort ascending with NULLs first. ``running`` maps an output
+    column to ``("sum" | "max", input column)``: the aggregate over all rows up
+    to and including this one in the order; or to ``("last_rank_where", flag
+    column)``: the rank of the latest row so far whose flag is true.
     """
     spark = df.sparkSession
     n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
     cols = _sort_columns(order)
+    running = dict(running or {})
     ordered = (
         df.repartitionByRange(max(n, 1), *cols)
         .sortWithinPartitions(*cols)
@@ -50,25 +51,39 @@ def global_rank(
     )
     pinned = ordered.checkpoint(eager=True)
 
-    sums = [F.count(F.lit(1)).alias("_n")]
-    if running:
-        sums.append(F.sum(running).alias("_s"))
-    sizes = pinned.groupBy(_PART).agg(*sums)
+    summary = [F.count(F.lit(1)).alias("_n")]
+    for out, (fn, col) in running.items():
+        if fn == "sum":
+            summary.append(F.sum(col).alias(f"_p_{out}"))
+        elif fn == "max":
+            summary.append(F.max(col).alias(f"_p_{out}"))
+        else:
+            summary.append(F.max(F.when(F.col(col), F.col(_POS))).alias(f"_p_{out}"))
+    sizes = pinned.groupBy(_PART).agg(*summary)
     before = Window.orderBy(_PART).rowsBetween(Window.unboundedPreceding, -1)
-    offsets = sizes.select(
-        _PART,
-        F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_n_before"),
-        *([F.sum("_s").over(before).alias("_s_before")] if running else []),
-    )
+    sizes = sizes.withColumn("_n_before", F.coalesce(F.sum("_n").over(before), F.lit(0)))
+    prefix = [_PART, "_n_before"]
+    for out, (fn, _) in running.items():
+        if fn == "sum":
+            prefix.append(F.sum(f"_p_{out}").over(before).alias(f"_b_{out}"))
+        elif fn == "max":
+            prefix.append(F.max(f"_p_{out}").over(before).alias(f"_b_{out}"))
+        else:
+            prefix.append(F.max(F.col("_n_before") + F.col(f"_p_{out}")).over(before).alias(f"_b_{out}"))
     # One row per partition: the broadcast is bounded by the partition count.
-    out = pinned.join(F.broadcast(offsets), _PART).withColumn(
-        rank_col, (F.col("_n_before") + F.col(_POS)).cast("long")
-    )
+    offsets = F.broadcast(sizes.select(*prefix))
+    out_df = pinned.join(offsets, _PART).withColumn(rank_col, (F.col("_n_before") + F.col(_POS)).cast("long"))
     if running:
         local = Window.partitionBy(_PART).orderBy(_POS).rowsBetween(Window.unboundedPreceding, 0)
-        prior = F.col("_s_before")
-        out = out.withColumn(
-            running_col,
-            F.when(prior.isNull(), F.sum(running).over(local)).otherwise(prior + F.sum(running).over(local)),
-        )
-    return out.drop(_PART, _POS, "_n_before", "_s_before")
+        for out, (fn, col) in running.items():
+            prior = F.col(f"_b_{out}")
+            if fn == "sum":
+                here = F.sum(col).over(local)
+                value = F.when(prior.isNull(), here).otherwise(prior + F.coalesce(here, F.lit(0)))
+            elif fn == "max":
+                value = F.greatest(prior, F.max(col).over(local))
+            else:
+                value = F.greatest(prior, F.max(F.when(F.col(col), F.col(rank_col))).over(local))
+            out_df = out_df.withColumn(out, value)
+    drop = [_PART, _POS, "_n_before"] + [f"_b_{o}" for o in running] + [f"_p_{o}" for o in running]
+    return out_df.drop(*[c for c in drop if c in out_df.columns])
