@@ -18,7 +18,7 @@ location and customer dimensions.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from adega.functions.dates import date_parts
@@ -83,7 +83,9 @@ def daily_summary(sales: DataFrame) -> DataFrame:
     )
 
 
-def _completed_rows(sales: DataFrame, with_category: bool) -> DataFrame:
+def _completed_rows(sales: DataFrame, with_category: bool, rows_filter: Column | None = None) -> DataFrame:
+    if rows_filter is not None:
+        sales = sales.where(rows_filter)
     cols = [
         "sale_id",
         *date_parts("sale_date"),
@@ -103,8 +105,15 @@ def _grain_totals(rows: DataFrame) -> DataFrame:
     )
 
 
-def _finish(totals: DataFrame, dim_location: DataFrame, dim_customer: DataFrame) -> DataFrame:
-    located = totals.join(dim_location.select(*LOCATION_KEY), LOCATION_KEY, "left_semi")
+def _finish(totals: DataFrame, dim_location: DataFrame | None, dim_customer: DataFrame) -> DataFrame:
+    if dim_location is None:
+        # The location dimension holds every triple of these rows, so matching
+        # it only drops triples with a NULL part.
+        located = totals.where(
+            F.col("city").isNotNull() & F.col("state").isNotNull() & F.col("origin_country").isNotNull()
+        )
+    else:
+        located = totals.join(dim_location.select(*LOCATION_KEY), LOCATION_KEY, "left_semi")
     named = located.join(dim_customer.select("customer_id", "customer_name", "customer_email"), "customer_id")
     return named.select(
         *FACT_KEY,
@@ -115,17 +124,21 @@ def _finish(totals: DataFrame, dim_location: DataFrame, dim_customer: DataFrame)
 
 def completed_fact(
     sales: DataFrame,
-    dim_location: DataFrame,
+    dim_location: DataFrame | None,
     dim_sale_product: DataFrame,
     dim_customer: DataFrame,
+    rows_filter: Column | None = None,
 ) -> DataFrame:
     """Completed-sales fact joined through the three dimensions.
 
     A row joins location on city, state and country (a NULL in any drops it),
     the sale-product dimension on ``sale_id`` (category comes from there) and
     the customer dimension on ``customer_id`` (name and e-mail from there).
+    ``dim_location=None`` means the dimension was derived from these same
+    rows. ``rows_filter`` restricts the sale rows (not the dimensions), e.g.
+    to a date range that the Parquet scan can skip row groups with.
     """
-    rows = _completed_rows(sales, with_category=False).join(
+    rows = _completed_rows(sales, with_category=False, rows_filter=rows_filter).join(
         dim_sale_product.select("sale_id", "category"), "sale_id"
     )
     return _finish(_grain_totals(rows), dim_location, dim_customer)
@@ -133,7 +146,7 @@ def completed_fact(
 
 def completed_fact_fanout(
     sales: DataFrame,
-    dim_location: DataFrame,
+    dim_location: DataFrame | None,
     dim_sale_product: DataFrame,
     dim_customer: DataFrame,
 ) -> DataFrame:

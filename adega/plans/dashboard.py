@@ -127,8 +127,8 @@ def sales_rollup(fact: DataFrame) -> DataFrame:
     )
 
 
-def _fact(spark: SparkSession, folder: str) -> DataFrame:
-    return fact_from_sales(tables.wine_sales(spark, folder))
+def _fact(spark: SparkSession, folder: str, year: int | None = None) -> DataFrame:
+    return fact_from_sales(tables.wine_sales(spark, folder), year)
 
 
 def run_annual_sales_by_category(spark: SparkSession, folder: str) -> DataFrame:
@@ -136,23 +136,23 @@ def run_annual_sales_by_category(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def run_units_in_year(spark: SparkSession, folder: str) -> DataFrame:
-    return units_in_year(_fact(spark, folder))
+    return units_in_year(_fact(spark, folder, DEFAULT_YEAR))
 
 
 def run_rose_value_in_year(spark: SparkSession, folder: str) -> DataFrame:
-    return rose_value_in_year(_fact(spark, folder))
+    return rose_value_in_year(_fact(spark, folder, DEFAULT_YEAR))
 
 
 def run_sparkling_value_in_year(spark: SparkSession, folder: str) -> DataFrame:
-    return sparkling_value_in_year(_fact(spark, folder))
+    return sparkling_value_in_year(_fact(spark, folder, DEFAULT_YEAR))
 
 
 def run_country_units_in_year(spark: SparkSession, folder: str) -> DataFrame:
-    return country_units_in_year(_fact(spark, folder))
+    return country_units_in_year(_fact(spark, folder, DEFAULT_YEAR))
 
 
 def run_category_share(spark: SparkSession, folder: str) -> DataFrame:
-    return category_share(_fact(spark, folder))
+    return category_share(_fact(spark, folder, DEFAULT_YEAR))
 
 
 # Selections the dashboard's global filters are exercised with.

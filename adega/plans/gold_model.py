@@ -6,7 +6,10 @@ Reports that read the completed-sales fact derive it here from the sale rows;
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+import datetime as dt
+
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from adega.operators import star
 from adega.sources import tables
@@ -42,21 +45,32 @@ GROUP BY ALL
 """
 
 
-def fact_from_sales(sales: DataFrame) -> DataFrame:
-    """Completed-sales fact with the dimensions derived from the same rows."""
+def fact_from_sales(sales: DataFrame, year: int | None = None) -> DataFrame:
+    """Completed-sales fact with the dimensions derived from the same rows.
+
+    With ``year`` only that year's fact rows are built; the filter is a
+    ``sale_date`` range on the sale rows, which the Parquet scan can use to
+    skip row groups, while the dimensions still see every row.
+    """
     return star.completed_fact(
         sales,
-        star.location_members(sales),
+        None,
         star.sale_product_members(sales),
         star.customer_members(sales),
+        rows_filter=year_range(year) if year is not None else None,
     )
 
 
+def year_range(year: int) -> Column:
+    """``sale_date`` within one calendar year, as a range the scan can push down."""
+    return (F.col("sale_date") >= F.lit(dt.date(year, 1, 1))) & (F.col("sale_date") < F.lit(dt.date(year + 1, 1, 1)))
+
+
 def fanout_fact_from_sales(sales: DataFrame) -> DataFrame:
     """The category-only-join fact with the dimensions derived from the same rows."""
     return star.completed_fact_fanout(
         sales,
-        star.location_members(sales),
+        None,
         star.sale_product_members(sales),
         star.customer_members(sales),
     )
