@@ -19,7 +19,7 @@ from collections.abc import Callable, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from adega.functions import lineage
@@ -68,8 +68,9 @@ def land_tables(
     """Copy each source table to ``landing_path/<folder>`` as headered CSV.
 
     Folders are replaced on rerun. Tables are landed concurrently (each is its
-    own Spark job); row counts are observed during the write, so no second
-    scan of the source is needed. Returns ``source_table, folder, rows_written``.
+    own Spark job). ``rows_written`` is counted from the landed files, in one
+    distributed job over all folders, so the source is read only once.
+    Returns ``source_table, folder, rows_written``.
     """
     folders = {name: landing_folder(name) for name in sources}
     seen: dict[str, str] = {}
@@ -78,15 +79,16 @@ def land_tables(
             raise LandingCollisionError(f"{seen[folder]!r} and {name!r} both land in {folder!r}")
         seen[folder] = name
 
-    def land(name: str) -> tuple[str, str, int]:
-        folder = folders[name]
-        obs = Observation(f"landed_{folder}")
-        write_csv(sources[name].observe(obs, F.count(F.lit(1)).alias("rows")), f"{landing_path}/{folder}")
-        return name, folder, int(obs.get["rows"])
+    def land(name: str) -> None:
+        write_csv(sources[name], f"{landing_path}/{folders[name]}")
 
     with ThreadPoolExecutor(max_workers=max(1, parallelism)) as pool:
-        landed = list(pool.map(land, sorted(sources)))
-    return spark.createDataFrame(landed, "source_table string, folder string, rows_written bigint")
+        list(pool.map(land, sorted(sources)))
+    names = spark.createDataFrame(sorted(folders.items()), "source_table string, folder string")
+    counts = landing_counts(spark, landing_path, sorted(folders.values()))
+    return names.join(counts, "folder", "left").select(
+        "source_table", "folder", F.coalesce(F.col("rows"), F.lit(0)).cast("bigint").alias("rows_written")
+    )
 
 
 def landing_manifest(spark: SparkSession, landing_path: str) -> DataFrame:
@@ -107,9 +109,13 @@ def _folder_of(path: Column) -> Column:
     return F.regexp_extract(path, r"/([^/]+)/[^/]+$", 1)
 
 
-def landing_counts(spark: SparkSession, landing_path: str) -> DataFrame:
-    """Rows per landing folder, read back as CSV in one distributed job."""
-    landed = read_csv(spark, f"{landing_path.rstrip('/')}/*/")
+def landing_counts(spark: SparkSession, landing_path: str, folders: Sequence[str] | None = None) -> DataFrame:
+    """Rows per landing folder (all, or the given ones), read back as CSV in one job."""
+    root = landing_path.rstrip("/")
+    paths = [f"{root}/{f}" for f in folders] if folders is not None else [f"{root}/*/"]
+    if not paths:
+        return spark.createDataFrame([], "folder string, rows bigint")
+    landed = read_csv(spark, paths)
     return landed.select(_folder_of(F.col("_metadata.file_path")).alias("folder")).groupBy("folder").agg(
         F.count(F.lit(1)).alias("rows")
     )

@@ -49,7 +49,7 @@ def write_csv(df: DataFrame, path: str, mode: str = "overwrite", partition_by: l
     writer.csv(path)
 
 
-def read_csv(spark: SparkSession, path: str, schema: str | None = None) -> DataFrame:
+def read_csv(spark: SparkSession, path: str | list[str], schema: str | None = None) -> DataFrame:
     """Read headered CSV with every column as text (or a given schema)."""
     reader = spark.read.options(**READ_OPTIONS)
     if schema:
