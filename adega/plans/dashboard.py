@@ -87,13 +87,13 @@ def category_share(fact: DataFrame, year: int = DEFAULT_YEAR) -> DataFrame:
     ).orderBy(F.col("total_value").desc_nulls_last(), F.col("category").asc_nulls_last())
 
 
-def filtered_report(
+def global_filters(
     fact: DataFrame,
     years: Sequence[int] | None = None,
     categories: Sequence[str] | None = None,
     origin_countries: Sequence[str] | None = None,
 ) -> DataFrame:
-    """The year-by-category report under the dashboard's global filters.
+    """Fact rows under the dashboard's global selections, for any report.
 
     An absent list means no restriction; an empty list selects nothing; a NULL
     value never matches a list.
@@ -102,7 +102,17 @@ def filtered_report(
     for col, values in (("year", years), ("category", categories), ("origin_country", origin_countries)):
         if values is not None:
             cond = cond & (F.col(col).isin(*values) if values else F.lit(False))
-    return annual_sales_by_category(fact.where(F.coalesce(cond, F.lit(False))))
+    return fact.where(F.coalesce(cond, F.lit(False)))
+
+
+def filtered_report(
+    fact: DataFrame,
+    years: Sequence[int] | None = None,
+    categories: Sequence[str] | None = None,
+    origin_countries: Sequence[str] | None = None,
+) -> DataFrame:
+    """The year-by-category report under the dashboard's global filters."""
+    return annual_sales_by_category(global_filters(fact, years, categories, origin_countries))
 
 
 _LEVELS = {0: "year_category_state", 1: "year_category", 3: "year", 7: "total"}

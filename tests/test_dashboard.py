@@ -5,7 +5,7 @@ from __future__ import annotations
 import pytest
 
 from adega.plans import dashboard, gold_model
-from tests.helpers import assert_matches_sql
+from tests.helpers import assert_matches_sql, rows_of
 
 CASES = [
     (gold_model.run_completed_sales_fact, gold_model.COMPLETED_SALES_FACT_SQL, False),
@@ -20,9 +20,11 @@ CASES = [
 ]
 
 
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
 @pytest.mark.parametrize("run, sql, ordered", CASES, ids=[c[0].__name__ for c in CASES])
-def test_report_matches_sql(spark, sf001, run, sql, ordered):
-    assert_matches_sql(run(spark, sf001), sf001, sql, ordered=ordered)
+def test_report_matches_sql(spark, data_root, folder, run, sql, ordered):
+    path = f"{data_root}/{folder}"
+    assert_matches_sql(run(spark, path), path, sql, ordered=ordered)
 
 
 def test_shares_sum_to_100(spark, sf001):
@@ -34,3 +36,5 @@ def test_filters_empty_list_selects_nothing(spark, sf001):
     fact = gold_model.run_completed_sales_fact(spark, sf001)
     assert dashboard.filtered_report(fact, categories=[]).count() == 0
     assert dashboard.filtered_report(fact).count() == dashboard.annual_sales_by_category(fact).count()
+    only_2025 = dashboard.global_filters(fact, years=[2025])
+    assert rows_of(dashboard.category_share(only_2025)) == rows_of(dashboard.category_share(fact))

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from adega.operators.keys import assign_keys, extend_keys
 from adega.operators.merge import MergeConflictError, merge_upsert
 from adega.plans import gold
+from adega.operators import star as _star
 from adega.plans.gold_model import COMPLETED_SALES_FACT_SQL
 from adega.sources import catalog, tables
 from tests.helpers import assert_matches_sql, assert_same_rows, duck, rows_of
@@ -129,3 +130,59 @@ def test_replay_equals_sequential_merges(spark, data_root):
         batch = star.daily_summary(sales.where(F.col("source_table") == name))
         target = gold.merge_daily_sales(target, batch, null_safe=False, when_matched="always").checkpoint()
     assert_same_rows(rows_of(gold.replay_batch_merges(sales)), rows_of(target))
+
+
+def _eight_rows(spark):
+    import datetime as dt
+
+    # Made-up sales: s1 and s2 share a fact group, s5 has a thousands comma,
+    # s7 has no status and s8 has no city.
+    raw = [
+        ("s1", "2025-01-10", "c1", "Ana", "ana@example.com", "Recife", "PE", "Tinto", "Red A", "Merlot", "França", 13.0, "100.00", 2, "concluída"),
+        ("s2", "2025-01-10", "c1", "Ana", "ana@example.com", "Recife", "PE", "Tinto", "Red A", "Merlot", "França", 13.0, "50.50", 1, "concluída"),
+        ("s3", "2025-01-10", "c2", "Bia", "bia@example.com", "Natal", "RN", "Tinto", "Red B", "Malbec", "Argentina", 14.2, "80.00", 5, "cancelada"),
+        ("s4", "2025-02-01", "c2", "Bia", "bia@example.com", "Natal", "RN", "Rosé", "Pink A", "Blend", "França", 12.5, "49.50", 3, "concluída"),
+        ("s5", "2025-02-01", "c3", "Caio", "caio@example.com", "Recife", "PE", "Espumante", "Fizz A", "Glera", "Itália", 11.0, "1,800.00", 1, "concluída"),
+        ("s6", "2024-12-31", "c3", "Caio", "caio@example.com", "Recife", "PE", "Branco", "White A", "Riesling", "Alemanha", 11.5, "40.00", 12, "concluída"),
+        ("s7", "2025-02-01", "c1", "Ana", "ana@example.com", "Recife", "PE", "Rosé", "Pink A", "Blend", "França", 12.5, "30.00", 4, None),
+        ("s8", "2025-03-05", "c4", "Davi", "davi@example.com", None, "SP", "Branco", "White A", "Riesling", "Alemanha", 11.5, "60.00", 6, "concluída"),
+    ]
+    rows = [
+        (*r[:1], dt.date.fromisoformat(r[1]), *r[2:], "Vendas Canal 01", dt.datetime(2025, 6, 1, 0, 0, i))
+        for i, r in enumerate(raw)
+    ]
+    schema = (
+        "sale_id string, sale_date date, customer_id string, customer_name string, customer_email string, "
+        "city string, state string, category string, label string, variety string, origin_country string, "
+        "abv double, price string, quantity int, status string, source_table string, extracted_at timestamp"
+    )
+    return spark.createDataFrame(rows, schema)
+
+
+def test_eight_row_fact_and_fanout(spark):
+    from adega.plans import dashboard
+    from adega.plans.gold_model import fact_from_sales, fanout_fact_from_sales
+
+    sales = _eight_rows(spark)
+
+    def by_year_category(fact):
+        return {(r.year, r.category): (r.q, r.v) for r in fact.groupBy("year", "category").agg(
+            F.sum("quantity_sold").alias("q"), F.sum("value_sold").alias("v")).collect()}
+
+    assert by_year_category(fact_from_sales(sales)) == {
+        (2025, "Espumante"): (1.0, 1800.0), (2025, "Tinto"): (3.0, 150.5),
+        (2025, "Rosé"): (3.0, 49.5), (2024, "Branco"): (12.0, 40.0),
+    }
+    fan = fanout_fact_from_sales(sales)
+    assert by_year_category(fan) == {
+        (2025, "Espumante"): (1.0, 1800.0), (2025, "Tinto"): (9.0, 451.5),
+        (2025, "Rosé"): (6.0, 99.0), (2024, "Branco"): (24.0, 80.0),
+    }
+    assert dashboard.units_in_year(fan).first()[0] == 16.0
+    assert dashboard.country_units_in_year(fan).first()[0] == 15.0
+    shares = {r.category: round(r.percent, 4) for r in dashboard.category_share(fan).collect()}
+    assert shares == {"Espumante": 76.5795, "Tinto": 19.2087, "Rosé": 4.2119}
+    summary = {(str(r.year), r.month, r.day, r.status): (r.quantity_sold, r.value_sold)
+               for r in _star.daily_summary(sales).collect()}
+    assert summary[("2025", 2, 1, "concluída")] == (4.0, 1849.5)
+    assert len(summary) == 5
