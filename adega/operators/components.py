@@ -14,6 +14,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from adega.session import pin
+
 
 class NoConvergenceError(RuntimeError):
     """Labels were still changing after the allowed number of rounds."""
@@ -31,16 +33,17 @@ def connected_components(
     ``nodes`` lists every node (one column ``node``); ``links`` holds
     ``(node, attribute)`` pairs. A node without links is its own component.
     """
-    edges = links.select(node, attribute).where(F.col(attribute).isNotNull()).dropDuplicates().checkpoint()
-    labels = nodes.select(node).dropDuplicates().withColumn("component", F.col(node)).checkpoint()
+    edges = pin(links.select(node, attribute).where(F.col(attribute).isNotNull()).dropDuplicates())
+    labels = pin(nodes.select(node).dropDuplicates().withColumn("component", F.col(node)))
     for _ in range(max_rounds):
         per_attr = edges.join(labels, node).groupBy(attribute).agg(F.min("component").alias("_attr_min"))
         offered = edges.join(per_attr, attribute).groupBy(node).agg(F.min("_attr_min").alias("_offer"))
-        updated = (
-            labels.join(offered, node, "left")
-            .select(node, F.least("component", F.coalesce("_offer", "component")).alias("component"),
-                    (F.col("_offer") < F.col("component")).alias("_moved"))
-            .checkpoint()
+        updated = pin(
+            labels.join(offered, node, "left").select(
+                node,
+                F.least("component", F.coalesce("_offer", "component")).alias("component"),
+                (F.col("_offer") < F.col("component")).alias("_moved"),
+            )
         )
         moved = updated.where(F.col("_moved")).limit(1).count()
         labels = updated.drop("_moved")

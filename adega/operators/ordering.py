@@ -17,6 +17,8 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from adega.session import pin
+
 _PART = "_rank_part"
 _POS = "_rank_pos"
 
@@ -49,7 +51,7 @@ def global_rank(
         .withColumn(_PART, F.spark_partition_id())
         .withColumn(_POS, F.monotonically_increasing_id() - F.shiftleft(F.col(_PART).cast("long"), 33) + 1)
     )
-    pinned = ordered.checkpoint(eager=True)
+    pinned = pin(ordered)
 
     summary = [F.count(F.lit(1)).alias("_n")]
     for out, (fn, col) in running.items():

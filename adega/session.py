@@ -7,9 +7,10 @@ machine-local temporary folder.
 
 from __future__ import annotations
 
+import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 DEFAULT_CONF = {
     "spark.sql.session.timeZone": "UTC",
@@ -39,23 +40,39 @@ def local_session(
 
 
 def checkpoint_root(spark: SparkSession) -> str:
-    """Return the session's checkpoint folder, or raise if none is set.
+    """Return the session's checkpoint folder.
 
     The folder is the one the cluster names in ``spark.checkpoint.dir`` (Spark
-    creates a per-application subfolder below it).
+    creates a per-application subfolder below it). A local-mode session with
+    no setting gets a fresh temporary folder, since its executors share the
+    machine; any other session without the setting is an error.
     """
-    current = spark.sparkContext.getCheckpointDir()
+    sc = spark.sparkContext
+    current = sc.getCheckpointDir()
     if current:
         return current
     configured = spark.conf.get("spark.checkpoint.dir", None)
     if configured:
-        spark.sparkContext.setCheckpointDir(configured)
-        return spark.sparkContext.getCheckpointDir()
+        sc.setCheckpointDir(configured)
+        return sc.getCheckpointDir()
+    if sc.master.startswith("local"):
+        sc.setCheckpointDir(tempfile.mkdtemp(prefix="adega-checkpoints-"))
+        return sc.getCheckpointDir()
     raise RuntimeError(
         "spark.checkpoint.dir is not set; point it at a folder every executor can reach"
     )
 
 
+def pin(df: DataFrame) -> DataFrame:
+    """Materialize ``df`` in the shared checkpoint folder and cut its lineage.
+
+    Used where a result is read several times or where recomputation could
+    change it (sampled range bounds); it survives the loss of executors.
+    """
+    checkpoint_root(df.sparkSession)
+    return df.checkpoint(eager=True)
+
+
 def ensure_checkpoint_dir(spark: SparkSession, fallback: str) -> str:
     """Use the session's checkpoint folder, setting ``fallback`` only when none is set."""
     if not spark.sparkContext.getCheckpointDir() and not spark.conf.get(
