@@ -42,7 +42,11 @@ def version_runs(
     """
     order = list(order)
     values = list(values)
-    seq = global_rank(rows.select(key, *order, *values), [key, *order], rank_col="_seq")
+    # Exact copies never start a version; collapsing them first (combined
+    # map-side) also keeps a large group of copies from sharing one range
+    # partition, since identical sort keys cannot be split.
+    distinct = rows.select(key, *order, *values).dropDuplicates([key, *order, *values])
+    seq = global_rank(distinct, [key, *order], rank_col="_seq")
     prev = seq.select(
         (F.col("_seq") + 1).alias("_seq"),
         F.col(key).alias("_prev_key"),

@@ -64,16 +64,45 @@ def _uniform(*cols: Column) -> Column:
     return bits.cast("double") / F.lit(float(1 << 53))
 
 
-def sample_sales_by_source(sales: DataFrame, fraction: float = 0.01, seed: int = 7) -> DataFrame:
+# Copies of one row are expanded in blocks of at most this many.
+COPY_BLOCK = 10_000
+
+
+def sample_sales_by_source(
+    sales: DataFrame, fraction: float = 0.01, seed: int = 7, block: int = COPY_BLOCK
+) -> DataFrame:
     """Keep each row independently with probability ``fraction``.
 
     The draw hashes the seed, the row's values and, for exact copies, the copy
     number, so the sample does not depend on partitioning and each copy of a
     repeated row is its own draw. Every source table is sampled at the same
     rate, so each is represented in proportion.
+
+    Copies are counted by an aggregation (combined map-side). A row with more
+    than ``block`` copies is expanded block by block, and its blocks are
+    spread over tasks, so even a group holding a large share of all rows is
+    never expanded in one task or one array.
     """
     counted = sales.groupBy(*SALE_COLUMNS).agg(F.count(F.lit(1)).alias("_copies"))
-    copies = counted.select(*SALE_COLUMNS, F.explode(F.sequence(F.lit(1), F.col("_copies"))).alias("_copy"))
+    small = counted.where(F.col("_copies") <= block).select(
+        *SALE_COLUMNS, F.explode(F.sequence(F.lit(1), F.col("_copies"))).alias("_copy")
+    )
+    blocks = counted.where(F.col("_copies") > block).select(
+        *SALE_COLUMNS,
+        "_copies",
+        F.explode(F.sequence(F.lit(0), ((F.col("_copies") - 1) / block).cast("long"))).alias("_block"),
+    )
+    spread = blocks.repartition(F.xxhash64(*[F.col(c) for c in SALE_COLUMNS], F.col("_block")))
+    large = spread.select(
+        *SALE_COLUMNS,
+        F.explode(
+            F.sequence(
+                F.col("_block") * block + 1,
+                F.least((F.col("_block") + 1) * block, F.col("_copies")),
+            )
+        ).alias("_copy"),
+    )
+    copies = small.unionByName(large)
     draw = _uniform(F.lit(seed), *[F.col(c) for c in SALE_COLUMNS], F.col("_copy"))
     return copies.where(draw < F.lit(fraction)).select(*SALE_COLUMNS)
 

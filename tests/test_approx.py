@@ -86,3 +86,19 @@ def test_sample_is_seeded_and_proportional(spark, sf001):
     got = {r.source_table: r["count"] for r in a.groupBy("source_table").count().collect()}
     for src, n in per_source.items():
         assert abs(got.get(src, 0) - n * f) <= 4 * math.sqrt(n * f * (1 - f)) + 1
+
+
+def test_sample_of_a_large_copy_group_is_exact_and_spread(spark, sf001):
+    sales = tables.wine_sales(spark, sf001)
+    one = sales.orderBy("sale_id", "extracted_at").limit(1)
+    # Made-up extract: one row repeated 25,000 times beside the real rows.
+    copies = one.select("*", F.explode(F.sequence(F.lit(1), F.lit(25_000))).alias("_n")).drop("_n")
+    df = sales.unionByName(copies)
+    a = approx.sample_sales_by_source(df, 0.2, seed=4, block=1000)
+    b = approx.sample_sales_by_source(df, 0.2, seed=4, block=100_000)
+    key = ["sale_id", "extracted_at", "source_table"]
+    assert sorted(map(tuple, a.select(*key).collect())) == sorted(map(tuple, b.select(*key).collect()))
+    hot = one.first()
+    n_hot = a.where((F.col("sale_id") == hot.sale_id) & (F.col("extracted_at") == hot.extracted_at)).count()
+    n = 25_000 + sales.where((F.col("sale_id") == hot.sale_id) & (F.col("extracted_at") == hot.extracted_at)).count()
+    assert abs(n_hot - 0.2 * n) <= 4 * math.sqrt(n * 0.2 * 0.8) + 1
