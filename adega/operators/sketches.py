@@ -15,6 +15,8 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from adega.session import pin
+
 
 def _reduce(counts: pd.Series, k: int) -> pd.Series:
     """Keep at most k counters: subtract the (k+1)-th largest, drop non-positives."""
@@ -52,7 +54,8 @@ def heavy_hitters(df: DataFrame, column: str, k: int = 2000) -> DataFrame:
     summaries = df.select(column).mapInPandas(
         _summarize(column, k, value_type), f"{column} {value_type}, _count long"
     )
-    merged = summaries.groupBy(column).agg(F.sum("_count").alias("_count"))
+    # Counters only (at most k per partition); pinned so the data is read once.
+    merged = pin(summaries.groupBy(column).agg(F.sum("_count").alias("_count")))
     # At most k + 1 counters reach the driver: the bound is the sketch size.
     top = merged.orderBy(F.col("_count").desc()).limit(k + 1).collect()
     threshold = top[-1]["_count"] if len(top) > k else 0
