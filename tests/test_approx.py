@@ -43,8 +43,9 @@ def test_price_quantiles_rank_error(spark, sf001):
         assert r.rows == len(values)
         for q, v in ((0.5, r.p50), (0.9, r.p90), (0.99, r.p99)):
             assert v in values
-            frac = bisect.bisect_right(values, v) / len(values)
-            assert abs(frac - q) <= 0.01 + 1.0 / len(values), (r.category, q, v, frac)
+            below = bisect.bisect_left(values, v) / len(values)
+            at_or_below = bisect.bisect_right(values, v) / len(values)
+            assert below - 0.01 <= q <= at_or_below + 0.01, (r.category, q, v, below, at_or_below)
 
 
 def test_top_customers_error_bounds(spark, sf001):
