@@ -255,6 +255,7 @@ def refresh(
     sources: Mapping[str, DataFrame],
     run_time: dt.datetime | None = None,
     fail_at: str | None = None,
+    stale_lock_seconds: float = 6 * 3600,
 ) -> DataFrame:
     """Run setup, landing, bronze, silver, combine and gold in order.
 
@@ -262,13 +263,14 @@ def refresh(
     run and leaves earlier outputs in place. Each step replaces its outputs,
     so a rerun after a stop gives the same gold tables as an uninterrupted
     run. One run at a time: a lock file under the lakehouse root is taken
-    for the duration. ``fail_at`` names a step to fail on purpose, to rehearse
-    a stop. Returns ``step, status, rows_out``.
+    for the duration; a lock older than ``stale_lock_seconds`` is treated as
+    left by a run that was killed. ``fail_at`` names a step to fail on
+    purpose, to rehearse a stop. Returns ``step, status, rows_out``.
     """
     run_time = run_time or run_time_now()
     catalog.make_dirs(spark, lake.root)
     lock = f"{lake.root}/_refresh.lock"
-    if not catalog.acquire_lock(spark, lock):
+    if not catalog.acquire_lock(spark, lock, stale_lock_seconds):
         raise RefreshInProgressError(f"another refresh holds {lock}")
     results: list[tuple[str, str, int | None]] = []
     try:

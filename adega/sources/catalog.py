@@ -80,10 +80,31 @@ def list_subfolders(spark: SparkSession, path: str) -> list[str]:
     )
 
 
-def acquire_lock(spark: SparkSession, path: str) -> bool:
-    """Create a lock file atomically; False when another run holds it."""
+def acquire_lock(spark: SparkSession, path: str, stale_after_seconds: float | None = None) -> bool:
+    """Take a lock file; False when another live run holds it.
+
+    The file is created atomically and names the application holding it. A
+    lock older than ``stale_after_seconds`` was left by a run that died
+    without releasing it; it is taken over by rewriting it.
+    """
     fs, hpath = _fs(spark, path)
-    return bool(fs.createNewFile(hpath))
+    owner = spark.sparkContext.applicationId
+    if fs.createNewFile(hpath):
+        _write_owner(fs, hpath, owner)
+        return True
+    if stale_after_seconds is None:
+        return False
+    age_ms = spark.sparkContext._jvm.System.currentTimeMillis() - fs.getFileStatus(hpath).getModificationTime()
+    if age_ms <= stale_after_seconds * 1000:
+        return False
+    _write_owner(fs, hpath, owner)
+    return True
+
+
+def _write_owner(fs, hpath, owner: str) -> None:
+    out = fs.create(hpath, True)
+    out.write(bytearray(owner.encode("utf-8")))
+    out.close()
 
 
 def release_lock(spark: SparkSession, path: str) -> None:

@@ -172,11 +172,28 @@ def test_single_refresh_at_a_time(spark, scratch):
     catalog.make_dirs(spark, lake.root)
     lock = f"{lake.root}/_refresh.lock"
     assert catalog.acquire_lock(spark, lock)
+    assert not catalog.acquire_lock(spark, lock, stale_after_seconds=3600)
     with pytest.raises(layers.RefreshInProgressError):
         layers.refresh(spark, lake, {})
     catalog.release_lock(spark, lock)
 
 
+def test_lock_left_by_a_killed_run_is_taken_over(spark, scratch, data_root):
+    import os
+    import time
+
+    lake = catalog.isolated_lakehouse(f"{scratch}/stale")
+    os.makedirs(lake.root, exist_ok=True)
+    lock = f"{lake.root}/_refresh.lock"
+    with open(lock, "w") as f:
+        f.write("a run that was killed")
+    old = time.time() - 2 * 3600
+    os.utime(lock, (old, old))
+    sources = layers.source_tables(tables.wine_sales(spark, f"{data_root}/sf0.001"))
+    steps = layers.refresh(spark, lake, sources, stale_lock_seconds=3600).collect()
+    assert all(r.status == "succeeded" for r in steps)
+
+
 def test_setup_is_idempotent(spark, scratch):
     lake = catalog.isolated_lakehouse(f"{scratch}/setup")
     first = sorted(map(tuple, catalog.create_layers(spark, lake).collect()))
