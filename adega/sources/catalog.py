@@ -145,10 +145,19 @@ def create_table(spark: SparkSession, name: str, schema: str) -> DataFrame:
     return spark.table(name)
 
 
-def replace_table(df: DataFrame, name: str, partition_by: Sequence[str] | None = None) -> DataFrame:
+def replace_table(
+    df: DataFrame,
+    name: str,
+    partition_by: Sequence[str] | None = None,
+    bucket_by: Sequence[str] | None = None,
+    buckets: int | None = None,
+) -> DataFrame:
     """Store ``df`` as table ``name``, which ``df`` itself may read.
 
-    Writes a staging table first, then swaps it in by drop and rename.
+    Writes a staging table first, then swaps it in by drop and rename. With
+    ``bucket_by`` the table is hash-bucketed and sorted on those columns
+    (``buckets`` defaults to the session's shuffle partitions), so later joins
+    and merges on them do not shuffle this side.
     """
     spark = df.sparkSession
     staging = f"{name}__staging"
@@ -156,6 +165,9 @@ def replace_table(df: DataFrame, name: str, partition_by: Sequence[str] | None =
     writer = df.write.format(TABLE_FORMAT).mode("overwrite")
     if partition_by:
         writer = writer.partitionBy(*partition_by)
+    if bucket_by:
+        n = buckets or int(spark.conf.get("spark.sql.shuffle.partitions"))
+        writer = writer.bucketBy(n, *bucket_by).sortBy(*bucket_by)
     writer.saveAsTable(staging)
     drop_table(spark, name)
     spark.sql(f"ALTER TABLE {staging} RENAME TO {name}")
