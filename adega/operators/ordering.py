@@ -42,7 +42,9 @@ def global_rank(
     column)``: the rank of the latest row so far whose flag is true.
     """
     spark = df.sparkSession
-    n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    # At least as many ranges as the input has partitions, so a range never
+    # holds more than an input split's worth of rows on average.
+    n = partitions or max(int(spark.conf.get("spark.sql.shuffle.partitions")), df.rdd.getNumPartitions())
     cols = _sort_columns(order)
     running = dict(running or {})
     ordered = (

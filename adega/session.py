@@ -39,6 +39,22 @@ def local_session(
     return builder.getOrCreate()
 
 
+def sizing_conf(input_bytes: int, target_partition_bytes: int = 256 << 20) -> dict[str, str]:
+    """Shuffle and scan settings for an input of ``input_bytes``.
+
+    Shuffle partitions are sized so each holds about ``target_partition_bytes``
+    before adaptive coalescing merges small ones; scans split files into
+    128 MB pieces. At 100 TB this gives about 400,000 shuffle partitions.
+    """
+    partitions = max(200, -(-input_bytes // target_partition_bytes))
+    return {
+        "spark.sql.shuffle.partitions": str(partitions),
+        "spark.sql.files.maxPartitionBytes": str(128 << 20),
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": str(target_partition_bytes),
+        "spark.sql.adaptive.skewJoin.enabled": "true",
+    }
+
+
 def checkpoint_root(spark: SparkSession) -> str:
     """Return the session's checkpoint folder.
 

@@ -151,3 +151,10 @@ def test_identity_clusters_transitive(spark):
     )
     got = sorted(map(tuple, c.customer_identity_clusters(accounts, sales).collect()))
     assert got == [("a", "a", 3), ("b", "a", 3), ("c", "a", 3), ("d", "d", 1), ("e", "e", 1)]
+
+
+def test_sizing_conf_scales_with_input():
+    from adega.session import sizing_conf
+
+    assert sizing_conf(10 << 20)["spark.sql.shuffle.partitions"] == "200"
+    assert int(sizing_conf(100 << 40)["spark.sql.shuffle.partitions"]) == 409_600
