@@ -186,3 +186,18 @@ def test_eight_row_fact_and_fanout(spark):
                for r in _star.daily_summary(sales).collect()}
     assert summary[("2025", 2, 1, "concluída")] == (4.0, 1849.5)
     assert len(summary) == 5
+
+
+@pytest.mark.parametrize("how", ["inner", "left"])
+def test_skew_split_join_equals_plain_join(spark, how):
+    from adega.operators.joins import skew_split_join
+
+    # Made-up rows: key "hot" carries a third of the left side; some keys miss on the right.
+    left = spark.createDataFrame(
+        [("hot", i) for i in range(3000)] + [(f"k{i % 500}", i) for i in range(6000)] + [(None, -1)],
+        "k string, v int",
+    )
+    right = spark.createDataFrame([("hot", "H")] + [(f"k{i}", f"r{i}") for i in range(0, 500, 2)], "k string, r string")
+    got = sorted(map(tuple, skew_split_join(left, right, "k", how).select("k", "v", "r").collect()), key=repr)
+    expected = sorted(map(tuple, left.join(right, "k", how).select("k", "v", "r").collect()), key=repr)
+    assert got == expected
