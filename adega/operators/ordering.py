@@ -27,6 +27,36 @@ def _sort_columns(order: Sequence[Column | str]) -> list[Column]:
     return [F.col(c).asc_nulls_first() if isinstance(c, str) else c for c in order]
 
 
+_UNITS = {"": 1, "k": 1 << 10, "m": 1 << 20, "g": 1 << 30, "t": 1 << 40, "p": 1 << 50}
+
+
+def _bytes(text: str) -> int:
+    """A Spark byte-size setting ("134217728b", "128m", "1g") in bytes."""
+    t = str(text).strip().lower().removesuffix("b")
+    unit = t[-1] if t and t[-1] in _UNITS else ""
+    number = t[: len(t) - len(unit)] if unit else t
+    return int(float(number) * _UNITS[unit])
+
+
+def range_count(df: DataFrame, cap: int = 1_000_000) -> int:
+    """Number of ranges for ``df``: the shuffle-partition setting, or more when
+    the files it reads hold more than one scan split per range.
+
+    Only the sizes of the file scans under the plan are used (estimates above
+    joins are unreliable), so no job runs to get them.
+    """
+    spark = df.sparkSession
+    configured = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    split = max(_bytes(spark.conf.get("spark.sql.files.maxPartitionBytes", str(128 << 20))), 1)
+    leaves = df._jdf.queryExecution().optimizedPlan().collectLeaves()
+    total = 0
+    for i in range(leaves.size()):
+        leaf = leaves.apply(i)
+        if leaf.getClass().getSimpleName() == "LogicalRelation":
+            total += int(str(leaf.stats().sizeInBytes()))
+    return int(min(max(configured, -(-total // split)), cap))
+
+
 def global_rank(
     df: DataFrame,
     order: Sequence[Column | str],
@@ -42,9 +72,7 @@ def global_rank(
     column)``: the rank of the latest row so far whose flag is true.
     """
     spark = df.sparkSession
-    # At least as many ranges as the input has partitions, so a range never
-    # holds more than an input split's worth of rows on average.
-    n = partitions or max(int(spark.conf.get("spark.sql.shuffle.partitions")), df.rdd.getNumPartitions())
+    n = partitions or range_count(df)
     cols = _sort_columns(order)
     running = dict(running or {})
     ordered = (
