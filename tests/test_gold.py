@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import collections
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -201,3 +203,66 @@ def test_skew_split_join_equals_plain_join(spark, how):
     got = sorted(map(tuple, skew_split_join(left, right, "k", how).select("k", "v", "r").collect()), key=repr)
     expected = sorted(map(tuple, left.join(right, "k", how).select("k", "v", "r").collect()), key=repr)
     assert got == expected
+
+
+def test_incremental_load_keeps_keys_and_adds_above(spark, scratch, sf001):
+    sales = tables.wine_sales(spark, sf001)
+    first = sales.where(F.col("source_table") <= "Vendas Canal 05")
+    lake = catalog.isolated_lakehouse(f"{scratch}/incremental")
+    catalog.create_layers(spark, lake)
+    gold.build_gold(spark, lake, first)
+    before_prod = {r.sale_id: r.product_key for r in spark.table(lake.table("gold", gold.DIM_SALE_PRODUCT)).collect()}
+    before_loc = {(r.city, r.state, r.origin_country): r.location_key
+                  for r in spark.table(lake.table("gold", gold.DIM_LOCATION)).collect()}
+    gold.build_gold(spark, lake, sales, rebuild=False)
+    after_prod = {r.sale_id: r.product_key for r in spark.table(lake.table("gold", gold.DIM_SALE_PRODUCT)).collect()}
+    after_loc = {(r.city, r.state, r.origin_country): r.location_key
+                 for r in spark.table(lake.table("gold", gold.DIM_LOCATION)).collect()}
+    assert all(after_prod[k] == v for k, v in before_prod.items())
+    assert all(after_loc[k] == v for k, v in before_loc.items())
+    new_prod = [v for k, v in after_prod.items() if k not in before_prod]
+    new_loc = [v for k, v in after_loc.items() if k not in before_loc]
+    assert new_prod and min(new_prod) > max(before_prod.values())
+    assert not new_loc or min(new_loc) > max(before_loc.values())
+    assert len(set(after_prod.values())) == len(after_prod)
+    # Dimensions equal a rebuild from all rows, keys aside. The fact keeps every
+    # rebuilt row; merges never delete, so groups whose customer was renamed
+    # later stay until a full rebuild.
+    fresh = catalog.isolated_lakehouse(f"{scratch}/incremental-fresh")
+    catalog.create_layers(spark, fresh)
+    gold.build_gold(spark, fresh, sales)
+    assert_same_rows(
+        rows_of(spark.table(lake.table("gold", gold.DIM_CUSTOMER))),
+        rows_of(spark.table(fresh.table("gold", gold.DIM_CUSTOMER))),
+    )
+    merged_fact = collections.Counter(rows_of(spark.table(lake.table("gold", gold.FACT))))
+    rebuilt_fact = collections.Counter(rows_of(spark.table(fresh.table("gold", gold.FACT))))
+    assert not rebuilt_fact - merged_fact
+    assert_same_rows(
+        rows_of(spark.table(lake.table("gold", gold.DIM_SALE_PRODUCT)).drop("product_key")),
+        rows_of(spark.table(fresh.table("gold", gold.DIM_SALE_PRODUCT)).drop("product_key")),
+    )
+
+
+def test_summary_equals_fact_on_days_without_missing_locations(spark, built, sf001):
+    lake, _ = built
+    sales = tables.wine_sales(spark, sf001)
+    from adega.functions.dates import date_parts
+
+    dropped_days = {
+        tuple(r) for r in sales.where(
+            (F.col("status") == "concluída")
+            & (F.col("city").isNull() | F.col("state").isNull() | F.col("origin_country").isNull())
+        ).select(*date_parts("sale_date")).distinct().collect()
+    }
+    rec = gold.fact_summary_reconciliation(
+        spark.table(lake.table("gold", gold.DAILY_SALES)), spark.table(lake.table("gold", gold.FACT))
+    ).collect()
+    checked = 0
+    for r in rec:
+        if (r.year, r.month, r.day) in dropped_days:
+            continue
+        checked += 1
+        assert r.summary_quantity == r.fact_quantity
+        assert abs((r.summary_value or 0) - (r.fact_value or 0)) < 1e-6
+    assert checked > 0
