@@ -14,24 +14,21 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from adega.functions.dates import lag_days
-from adega.functions.money import amount_sum, parse_amount
-from adega.functions.sales import CANCELLED, KNOWN_STATUSES, is_known_status
+from adega.functions.money import TOTAL_TYPE, amount_sum, parse_amount
+from adega.functions.sales import CANCELLED, is_known_status
 from adega.operators.joins import bounded_broadcast
 from adega.operators.latest import current_completed_sales, current_sales
 from adega.sources import tables
 
 
 def _value(null_as_zero: bool = False) -> Column:
+    """Exact sum of parsed prices; with ``null_as_zero`` an all-NULL sum is 0."""
     total = amount_sum(parse_amount("price"))
     if null_as_zero:
-        total = F.coalesce(total, F.lit(0).cast(total_type()))
+        total = F.coalesce(total, F.lit(0).cast(TOTAL_TYPE))
     return total
 
 
-def total_type() -> str:
-    return "decimal(38,2)"
-
-
 def monthly_sales_by_state(sales: DataFrame) -> DataFrame:
     """Completed sales, bottles and value per month and buyer state (exact text)."""
     cur = current_completed_sales(sales, ["sale_id", "sale_date", "state", "price", "quantity"])
