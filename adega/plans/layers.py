@@ -79,11 +79,7 @@ def land_tables(
             raise LandingCollisionError(f"{seen[folder]!r} and {name!r} both land in {folder!r}")
         seen[folder] = name
 
-    def land(name: str) -> None:
-        write_csv(sources[name], f"{landing_path}/{folders[name]}")
-
-    with ThreadPoolExecutor(max_workers=max(1, parallelism)) as pool:
-        list(pool.map(land, sorted(sources)))
+    _each(sorted(sources), lambda name: write_csv(sources[name], f"{landing_path}/{folders[name]}"), parallelism)
     names = spark.createDataFrame(sorted(folders.items()), "source_table string, folder string")
     counts = landing_counts(spark, landing_path, sorted(folders.values()))
     return names.join(counts, "folder", "left").select(
@@ -125,20 +121,31 @@ def run_time_now() -> dt.datetime:
     return dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
 
 
-def load_bronze(spark: SparkSession, lake: Lakehouse, run_time: dt.datetime | None = None) -> DataFrame:
+def load_bronze(
+    spark: SparkSession, lake: Lakehouse, run_time: dt.datetime | None = None, parallelism: int = 4
+) -> DataFrame:
     """One bronze table per landing folder, all text, with load time and file.
 
     Returns the union of the bronze tables with a ``bronze_table`` column.
     """
     run_time = run_time or run_time_now()
     names = catalog.list_subfolders(spark, lake.landing_path)
-    for folder in names:
+
+    def load(folder: str) -> None:
         landed = read_csv(spark, f"{lake.landing_path}/{folder}")
         bronze = lineage.stamp_bronze(landed, label=None, run_time=run_time)
         bronze.write.format(catalog.TABLE_FORMAT).mode("overwrite").saveAsTable(lake.table("bronze", folder))
+
+    _each(names, load, parallelism)
     return layer_union(spark, lake, "bronze", names, "bronze_table")
 
 
+def _each(items: Sequence[str], action: Callable[[str], None], parallelism: int) -> None:
+    """Run one Spark job per item, several at once (each job is distributed)."""
+    with ThreadPoolExecutor(max_workers=max(1, parallelism)) as pool:
+        list(pool.map(action, items))
+
+
 def layer_union(spark: SparkSession, lake: Lakehouse, layer: str, names: Sequence[str], label: str) -> DataFrame:
     frames = [spark.table(lake.table(layer, n)).select(F.lit(n).alias(label), "*") for n in names]
     return reduce(DataFrame.unionByName, frames)
@@ -165,13 +172,20 @@ def promote_table(
 
 
 def promote_silver(
-    spark: SparkSession, lake: Lakehouse, names: Sequence[str] | None = None, run_time: dt.datetime | None = None
+    spark: SparkSession,
+    lake: Lakehouse,
+    names: Sequence[str] | None = None,
+    run_time: dt.datetime | None = None,
+    parallelism: int = 4,
 ) -> DataFrame:
     """Promote every bronze table (or ``names``) into a silver table of the same name."""
     run_time = run_time or run_time_now()
     names = list(names) if names is not None else bronze_tables(spark, lake)
-    for n in names:
-        promote_table(spark, lake.table("bronze", n), lake.table("silver", n), bronze_table=n, run_time=run_time)
+    _each(
+        names,
+        lambda n: promote_table(spark, lake.table("bronze", n), lake.table("silver", n), bronze_table=n, run_time=run_time),
+        parallelism,
+    )
     out = layer_union(spark, lake, "silver", names, "_t").drop("_t")
     rest = [c for c in out.columns if c not in ("BRONZE_TABLE", "SILVER_LOADED_AT")]
     return out.select("BRONZE_TABLE", *rest, "SILVER_LOADED_AT")

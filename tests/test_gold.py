@@ -266,3 +266,12 @@ def test_summary_equals_fact_on_days_without_missing_locations(spark, built, sf0
         assert r.summary_quantity == r.fact_quantity
         assert abs((r.summary_value or 0) - (r.fact_value or 0)) < 1e-6
     assert checked > 0
+
+
+def test_fact_description_in_declared_order(spark, built):
+    lake, _ = built
+    got = [tuple(r) for r in catalog.describe_columns(spark, lake.table("gold", gold.FACT)).collect()]
+    names = ["year", "month", "day", "city", "state", "origin_country", "category", "customer_name",
+             "customer_email", "customer_id", "quantity_sold", "value_sold"]
+    types = ["int"] * 3 + ["string"] * 7 + ["double"] * 2
+    assert got == [(i, n, t) for i, (n, t) in enumerate(zip(names, types), 1)]
