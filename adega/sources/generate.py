@@ -24,6 +24,8 @@ from adega.sources.csv import read_csv, write_csv
 from adega.sources.tables import BUSINESS_COLUMNS
 
 DAYS_BACK = 1095
+# Generated rows per task when the caller does not choose a partition count.
+ROWS_PER_PARTITION = 1_000_000
 
 # Common Brazilian given names and surnames used for invented buyers.
 FIRST_NAMES = [
@@ -83,7 +85,9 @@ def _with_ids(
     # One row per category: ordering them in a single task is bounded by the catalog.
     labels = labels.withColumn("_cat", (F.row_number().over(Window.orderBy("category")) - 1).cast("int"))
     n_categories = labels.count()
-    rows = spark.range(0, n, numPartitions=partitions) if partitions else spark.range(0, n)
+    if not partitions:
+        partitions = max(spark.sparkContext.defaultParallelism, -(-n // ROWS_PER_PARTITION))
+    rows = spark.range(0, n, numPartitions=partitions)
     drawn = rows.withColumn("_cat", F.floor(_uniform(seed, "category") * n_categories).cast("int"))
     joined = drawn.join(bounded_broadcast(labels, 1000), "_cat")
     wine = F.element_at(
