@@ -5,10 +5,12 @@
   keying slips early.
 * ``repeat_purchase_rate`` measures, per month of first purchase, how many
   buyers come back for a second completed purchase within a window.
+* ``basket_mix_by_state`` shows each category's share of value per buyer
+  state and quarter, for regional stock planning.
 
-Both aggregate before any window: sales are reduced to one row per
-(customer, day) or (label, month) first, so no customer's raw rows ever share
-one task.
+All aggregate before any window: sales are reduced to one row per
+(customer, day), (label, month) or (state, quarter, category) first, so no
+customer's raw rows ever share one task.
 """
 
 from __future__ import annotations
@@ -16,7 +18,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from adega.functions.money import parse_amount
+from adega.functions.money import TOTAL_TYPE, amount_sum, parse_amount
 from adega.operators.joins import bounded_broadcast
 from adega.operators.latest import current_completed_sales
 from adega.sources import tables
@@ -67,6 +69,32 @@ def repeat_purchase_rate(sales: DataFrame, within_days: int = 90) -> DataFrame:
     ).withColumn("repeat_rate", F.col("repeat_buyers") / F.col("buyers"))
 
 
+def basket_mix_by_state(sales: DataFrame) -> DataFrame:
+    """Each category's share of completed-sales value per buyer state and quarter.
+
+    States and categories are exact text; NULLs form their own groups. The
+    share divides by the (state, quarter) total through a window over the
+    aggregated rows; it is NULL when that total is zero or NULL.
+    """
+    cur = current_completed_sales(sales, ["sale_id", "sale_date", "state", "category", "price"])
+    per = cur.groupBy(
+        "state",
+        F.year("sale_date").alias("year"),
+        F.quarter("sale_date").alias("quarter"),
+        "category",
+    ).agg(F.coalesce(amount_sum(parse_amount("price")), F.lit(0).cast(TOTAL_TYPE)).alias("_value"))
+    total = F.sum("_value").over(Window.partitionBy("state", "year", "quarter"))
+    return per.select(
+        "state", "year", "quarter", "category",
+        F.col("_value").cast("double").alias("value"),
+        F.when(total != 0, F.col("_value").cast("double") / total.cast("double")).alias("share"),
+    )
+
+
+def run_basket_mix_by_state(spark: SparkSession, folder: str) -> DataFrame:
+    return basket_mix_by_state(tables.wine_sales(spark, folder))
+
+
 def run_label_price_drift(spark: SparkSession, folder: str) -> DataFrame:
     return label_price_drift(tables.wine_sales(spark, folder), tables.wine_catalog(spark, folder))
 
@@ -88,3 +116,15 @@ SELECT date_trunc('month', first_day)::DATE AS first_month, COUNT(*) AS buyers,
        COUNT(*) FILTER (WHERE date_diff('day', first_day, second_day) <= 90) / COUNT(*) AS repeat_rate
 FROM firsts GROUP BY 1
 """
+
+BASKET_MIX_BY_STATE_SQL = """
+WITH cur AS (SELECT *, TRY_CAST(replace(price, ',', '') AS DECIMAL(18,2)) AS amount FROM (
+  SELECT *, row_number() OVER (PARTITION BY sale_id ORDER BY extracted_at DESC) AS rn FROM wine_sales)
+  WHERE rn = 1 AND status = 'concluída'),
+per AS (SELECT state, year(sale_date)::INT AS year, quarter(sale_date)::INT AS quarter, category,
+               COALESCE(SUM(amount), 0) AS v FROM cur GROUP BY ALL)
+SELECT state, year, quarter, category, v::DOUBLE AS value,
+       CASE WHEN SUM(v) OVER (PARTITION BY state, year, quarter) <> 0
+            THEN v::DOUBLE / (SUM(v) OVER (PARTITION BY state, year, quarter))::DOUBLE END AS share
+FROM per
+"""

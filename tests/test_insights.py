@@ -15,6 +15,12 @@ from adega.sources import tables
 from tests.helpers import assert_matches_sql
 
 
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_basket_mix_matches_sql(spark, data_root, folder):
+    path = f"{data_root}/{folder}"
+    assert_matches_sql(insights.run_basket_mix_by_state(spark, path), path, insights.BASKET_MIX_BY_STATE_SQL)
+
+
 @pytest.mark.parametrize("folder", ["sf0.01", "odd"])
 def test_repeat_rate_matches_sql(spark, data_root, folder):
     path = f"{data_root}/{folder}"
