@@ -18,26 +18,30 @@ from pyspark.sql import functions as F
 from adega.session import pin
 
 
-def _reduce(counts: pd.Series, k: int) -> pd.Series:
-    """Keep at most k counters: subtract the (k+1)-th largest, drop non-positives."""
-    if len(counts) <= k:
-        return counts
-    threshold = counts.nlargest(k + 1).iloc[-1]
-    kept = counts[counts > threshold] - threshold
-    return kept
+def _summarize(column: str, k: int):
+    """The per-partition summary function.
 
+    Everything it uses is defined inside it, so Spark ships it to Python
+    workers by value and they need only pandas, not this package.
+    """
+
+    def reduce_counts(counts: pd.Series) -> pd.Series:
+        # Keep at most k counters: subtract the (k+1)-th largest, drop non-positives.
+        if len(counts) <= k:
+            return counts
+        threshold = counts.nlargest(k + 1).iloc[-1]
+        return counts[counts > threshold] - threshold
 
-def _summarize(column: str, k: int, value_type: str):
     def summarize(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         counts: pd.Series | None = None
         for batch in batches:
             vc = batch[column].value_counts(dropna=False)
             counts = vc if counts is None else counts.add(vc, fill_value=0)
             if len(counts) > 4 * k:
-                counts = _reduce(counts, k)
+                counts = reduce_counts(counts)
         if counts is None or counts.empty:
             return
-        counts = _reduce(counts, k)
+        counts = reduce_counts(counts)
         yield pd.DataFrame({column: counts.index.to_list(), "_count": counts.to_numpy().astype("int64")})
 
     return summarize
@@ -52,7 +56,7 @@ def heavy_hitters(df: DataFrame, column: str, k: int = 2000) -> DataFrame:
     """
     value_type = df.schema[column].dataType.simpleString()
     summaries = df.select(column).mapInPandas(
-        _summarize(column, k, value_type), f"{column} {value_type}, _count long"
+        _summarize(column, k), f"{column} {value_type}, _count long"
     )
     # Counters only (at most k per partition); pinned so the data is read once.
     merged = pin(summaries.groupBy(column).agg(F.sum("_count").alias("_count")))
