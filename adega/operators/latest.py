@@ -35,7 +35,9 @@ def latest_rows(
     packed = list(order) + [c for c in carried if c not in order]
     aggs = [F.max(F.struct(*packed)).alias("_latest")]
     if count_distinct:
-        aggs.append(F.count_distinct(count_distinct).alias("versions"))
+        # The size of a set (a few versions per key) rather than COUNT(DISTINCT),
+        # which would add a second shuffle on (key, value).
+        aggs.append(F.size(F.collect_set(count_distinct)).cast("bigint").alias("versions"))
     out = df.groupBy(*keys).agg(*aggs)
     select = [*keys, *[F.col(f"_latest.{c}").alias(c) for c in carried]]
     if count_distinct:
