@@ -167,7 +167,14 @@ def replace_table(
         writer = writer.partitionBy(*partition_by)
     if bucket_by:
         n = buckets or int(spark.conf.get("spark.sql.shuffle.partitions"))
-        writer = writer.bucketBy(n, *bucket_by).sortBy(*bucket_by)
+        # One task per bucket, so each bucket is written as one file rather
+        # than one file per (task, bucket) pair.
+        writer = (
+            df.repartition(n, *bucket_by).write.format(TABLE_FORMAT).mode("overwrite")
+            .bucketBy(n, *bucket_by).sortBy(*bucket_by)
+        )
+        if partition_by:
+            writer = writer.partitionBy(*partition_by)
     writer.saveAsTable(staging)
     drop_table(spark, name)
     spark.sql(f"ALTER TABLE {staging} RENAME TO {name}")
