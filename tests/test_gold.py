@@ -275,3 +275,11 @@ def test_fact_description_in_declared_order(spark, built):
              "customer_email", "customer_id", "quantity_sold", "value_sold"]
     types = ["int"] * 3 + ["string"] * 7 + ["double"] * 2
     assert got == [(i, n, t) for i, (n, t) in enumerate(zip(names, types), 1)]
+
+
+def test_bucketed_dimensions_have_one_file_per_bucket(spark, built):
+    lake, _ = built
+    buckets = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    for t in (gold.DIM_CUSTOMER, gold.DIM_SALE_PRODUCT):
+        files = spark.table(lake.table("gold", t)).select("_metadata.file_path").distinct().count()
+        assert 1 <= files <= buckets, (t, files)
