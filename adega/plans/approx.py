@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from adega.functions.money import parse_amount
 from adega.operators.latest import current_completed_sales
 from adega.operators.sketches import heavy_hitters
+from adega.session import pin
 from adega.sources import tables
 from adega.sources.tables import SALE_COLUMNS
 
@@ -83,7 +84,8 @@ def sample_sales_by_source(
     spread over tasks, so even a group holding a large share of all rows is
     never expanded in one task or one array.
     """
-    counted = sales.groupBy(*SALE_COLUMNS).agg(F.count(F.lit(1)).alias("_copies"))
+    # Pinned: both branches below read the counts once instead of regrouping the sales.
+    counted = pin(sales.groupBy(*SALE_COLUMNS).agg(F.count(F.lit(1)).alias("_copies")))
     small = counted.where(F.col("_copies") <= block).select(
         *SALE_COLUMNS, F.explode(F.sequence(F.lit(1), F.col("_copies"))).alias("_copy")
     )

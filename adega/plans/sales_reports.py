@@ -18,6 +18,7 @@ from adega.functions.money import TOTAL_TYPE, amount_sum, parse_amount
 from adega.functions.sales import CANCELLED, is_known_status
 from adega.operators.joins import bounded_broadcast
 from adega.operators.latest import current_completed_sales, current_sales
+from adega.session import pin
 from adega.sources import tables
 
 
@@ -158,7 +159,9 @@ def moving_avg_daily_value(
     cur = current_completed_sales(sales, ["sale_id", "sale_date", "category", "price"]).where(
         F.col("sale_date").isNotNull() & F.col("category").isNotNull()
     )
-    daily = cur.groupBy("category", "sale_date").agg(_value(True).alias("_day"))
+    # One row per (category, day): pinned so the calendar and the join below do
+    # not each recompute the current-sale aggregation.
+    daily = pin(cur.groupBy("category", "sale_date").agg(_value(True).alias("_day")))
     calendar = daily.select("category").distinct().select(
         "category",
         F.explode(F.sequence(F.lit(start), F.lit(end), F.expr("INTERVAL 1 DAY"))).alias("sale_date"),
