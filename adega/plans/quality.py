@@ -16,7 +16,7 @@ from adega.functions.sales import is_known_status
 from adega.operators.joins import bounded_broadcast
 from adega.operators.latest import current_sales, latest_rows
 from adega.session import work_path
-from adega.sources import tables
+from adega.sources import catalog, tables
 from adega.sources.storage import write_parquet
 from adega.sources.tables import SALE_COLUMNS
 
@@ -66,21 +66,30 @@ def validate_rows(sales: DataFrame) -> DataFrame:
     )
 
 
-def quarantine_invalid_sales(sales: DataFrame, clean_path: str, quarantine_path: str) -> DataFrame:
+def quarantine_invalid_sales(sales: DataFrame, path: str) -> DataFrame:
     """Write valid rows to a clean table and the rest, with reasons, to quarantine.
 
-    Both tables come from one validated pass; the result is their union read
-    back, one row per input row.
+    One validated pass writes both, as the ``lane=clean`` and
+    ``lane=quarantine`` folders under ``path``; each folder reads as a table
+    of its own. Returns their union read back, one row per input row.
     """
     checked = sales.select(*SALE_COLUMNS, *[c.alias(f"_{n}") for n, c in _row_checks().items()])
     reasons = F.array_compact(F.array(*[F.when(F.col(f"_{n}"), F.lit(n)) for n in sorted(CHECKS)]))
     marked = checked.withColumn("reasons", reasons).drop(*[f"_{n}" for n in CHECKS])
-    clean = write_parquet(marked.where(F.size("reasons") == 0).drop("reasons"), clean_path)
-    held = write_parquet(marked.where(F.size("reasons") > 0), quarantine_path)
+    lane = F.when(F.size("reasons") == 0, F.lit("clean")).otherwise(F.lit("quarantine"))
+    marked.withColumn("lane", lane).write.mode("overwrite").partitionBy("lane").parquet(path)
+    spark = sales.sparkSession
     keep = ["sale_id", "source_table", "extracted_at"]
-    return clean.select(*keep, F.lit(True).alias("is_valid"), F.array().cast("array<string>").alias("reasons")).unionByName(
-        held.select(*keep, F.lit(False).alias("is_valid"), "reasons")
-    )
+    parts = []
+    for name, valid in (("clean", True), ("quarantine", False)):
+        folder = f"{path.rstrip('/')}/lane={name}"
+        if catalog.path_exists(spark, folder):
+            table = spark.read.parquet(folder)
+            parts.append(table.select(*keep, F.lit(valid).alias("is_valid"), "reasons"))
+    if not parts:
+        return spark.createDataFrame([], "sale_id string, source_table string, extracted_at timestamp, "
+                                         "is_valid boolean, reasons array<string>")
+    return parts[0] if len(parts) == 1 else parts[0].unionByName(parts[1])
 
 
 def sales_validation_report(sales: DataFrame, state_codes: DataFrame, catalog: DataFrame) -> DataFrame:
@@ -193,8 +202,7 @@ def run_dedupe_sales(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def run_quarantine_invalid_sales(spark: SparkSession, folder: str) -> DataFrame:
-    base = work_path(spark, "quarantine")
-    return quarantine_invalid_sales(tables.wine_sales(spark, folder), f"{base}/clean", f"{base}/quarantine")
+    return quarantine_invalid_sales(tables.wine_sales(spark, folder), work_path(spark, "quarantine"))
 
 
 def run_sales_validation_report(spark: SparkSession, folder: str) -> DataFrame:
