@@ -20,6 +20,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from adega.operators.ordering import global_rank
+from adega.session import pin
 
 
 def version_runs(
@@ -58,12 +59,15 @@ def version_runs(
     starts = joined.where(new_key | differs).select(
         key, *values, F.col(order[0]).alias(start_col), new_key.alias("_key_start"), "_seq"
     )
-    numbered = global_rank(
-        starts,
-        ["_seq"],
-        rank_col="_g",
-        running={"_first_g": ("last_rank_where", "_key_start")},
-    ).withColumn("version", (F.col("_g") - F.col("_first_g") + 1).cast("int"))
+    # Read twice below (the next-version lookup and the join), so pinned once.
+    numbered = pin(
+        global_rank(
+            starts,
+            ["_seq"],
+            rank_col="_g",
+            running={"_first_g": ("last_rank_where", "_key_start")},
+        ).withColumn("version", (F.col("_g") - F.col("_first_g") + 1).cast("int"))
+    )
     nxt = numbered.select(
         (F.col("_g") - 1).alias("_g"), F.col(key).alias("_next_key"), F.col(start_col).alias("_next_start")
     )
