@@ -15,6 +15,7 @@ from adega.plans.layers import typed_sales
 
 
 def test_price_text_parsing(spark):
+    # Made-up price texts, including deliberately malformed ones.
     texts = ["1,234.50", "12,50", "89.90", "x", "", "R$ 63,57", None, " 7.5 ", "1e3", "10.005"]
     df = spark.createDataFrame([(t,) for t in texts], "p string")
     got = [r.a for r in df.select(parse_amount("p").alias("a")).collect()]
@@ -49,6 +50,7 @@ def test_utc_date_ignores_session_zone(spark):
 def test_typed_sales_counts_unconvertible_values(spark):
     cols = ["SALE_ID", "SALE_DATE", "CUSTOMER_ID", "CATEGORY", "LABEL", "ABV", "PRICE", "QUANTITY", "STATUS",
             "SOURCE_TABLE", "EXTRACTED_AT"]
+    # Made-up silver rows; s2 carries deliberately unconvertible text.
     rows = [
         ("s1", "2025-03-04", "c1", "Tinto", "L", "13.5", "1,250.00", "2", "concluída", "T", "2025-03-05T10:00:00.000001Z"),
         ("s2", "04/03/2025", "c2", "Rosé", "L", "abc", "R$ 9,90", "dois", None, "T", "ontem"),

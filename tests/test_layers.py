@@ -96,6 +96,7 @@ def test_promote_in_place_and_collision(spark, scratch):
     lake = catalog.isolated_lakehouse(f"{scratch}/inplace")
     catalog.create_layers(spark, lake)
     name = lake.table("bronze", "t")
+    # Made-up bronze table with abbreviated column names.
     spark.createDataFrame([("1", "x", "t0", "f")], "cd_x string, nm_y string, bronze_loaded_at string, file_name string") \
         .write.saveAsTable(name)
     out = layers.promote_table(spark, name)
