@@ -30,6 +30,7 @@ from adega.session import work_path
 from adega.sources import catalog, tables
 from adega.sources.catalog import Lakehouse
 from adega.sources.csv import read_csv, write_csv
+from adega.sources.jdbc import jdbc_sources
 from adega.sources.tables import SALE_COLUMNS
 
 COMBINED_TABLE = "sales_combined"
@@ -87,6 +88,20 @@ def land_tables(
     )
 
 
+def land_jdbc_tables(
+    spark: SparkSession,
+    url: str,
+    table_names: Sequence[str],
+    properties: Mapping[str, str],
+    landing_path: str,
+    **partitioning,
+) -> DataFrame:
+    """Land named database tables: a JDBC read per table (optionally as parallel
+    range reads, see ``sources.jdbc.jdbc_scan``) written to its landing folder.
+    Credentials come from the caller in ``properties``."""
+    return land_tables(spark, jdbc_sources(spark, url, table_names, properties, **partitioning), landing_path)
+
+
 def landing_manifest(spark: SparkSession, landing_path: str) -> DataFrame:
     """Every file under the landing area: path, size in bytes, modification time.
 
