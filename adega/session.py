@@ -20,6 +20,8 @@ DEFAULT_CONF = {
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
     "spark.sql.sources.partitionOverwriteMode": "dynamic",
+    # Delete checkpoint files once nothing refers to them; iterative jobs pin every round.
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
 }
 
 
