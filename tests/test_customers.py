@@ -158,3 +158,9 @@ def test_sizing_conf_scales_with_input():
 
     assert sizing_conf(10 << 20)["spark.sql.shuffle.partitions"] == "200"
     assert int(sizing_conf(100 << 40)["spark.sql.shuffle.partitions"]) == 409_600
+
+
+def test_history_job_merges_the_last_day(spark, data_root):
+    folder = f"{data_root}/odd"
+    got = c.run_customer_history_scd2(spark, folder)
+    assert_same_rows(rows_of(got), rows_of(c.customer_history(tables.wine_sales(spark, folder))))
