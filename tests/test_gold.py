@@ -283,3 +283,23 @@ def test_bucketed_dimensions_have_one_file_per_bucket(spark, built):
     for t in (gold.DIM_CUSTOMER, gold.DIM_SALE_PRODUCT):
         files = spark.table(lake.table("gold", t)).select("_metadata.file_path").distinct().count()
         assert 1 <= files <= buckets, (t, files)
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_daily_dimension_loads_equal_one_load(spark, scratch, data_root, folder):
+    path = f"{data_root}/{folder}"
+    sales = tables.wine_sales(spark, path)
+    one = catalog.isolated_lakehouse(f"{scratch}/one-{folder}")
+    catalog.create_layers(spark, one)
+    checks = [
+        (gold.run_dim_customer_load, gold.load_dim_customer, None),
+        (gold.run_dim_location_load, gold.load_dim_location, "location_key"),
+        (gold.run_dim_sale_product_load, gold.load_dim_sale_product, "product_key"),
+    ]
+    for run, load, key in checks:
+        daily = run(spark, path)
+        single = load(spark, one, sales)
+        if key:
+            assert daily.select(key).distinct().count() == daily.count()
+            daily, single = daily.drop(key), single.drop(key)
+        assert_same_rows(rows_of(daily), rows_of(single))
