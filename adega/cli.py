@@ -50,6 +50,7 @@ def jobs() -> dict[str, Job]:
 
 
 def main(argv: list[str] | None = None) -> int:
+    """Parse the command line and run it; returns the exit status."""
     parser = argparse.ArgumentParser(prog="adega", description="Run a sales lakehouse job.")
     sub = parser.add_subparsers(dest="command", required=True)
     sub.add_parser("list", help="list the job names")

@@ -20,10 +20,12 @@ FRANCE = "França"
 
 
 def is_completed(status: Column | str = "status") -> Column:
+    """True when the status is exactly the completed status."""
     col = F.col(status) if isinstance(status, str) else status
     return col == F.lit(COMPLETED)
 
 
 def is_known_status(status: Column | str = "status") -> Column:
+    """True when the status is exactly one of the three known statuses."""
     col = F.col(status) if isinstance(status, str) else status
     return col.isin(*KNOWN_STATUSES)

@@ -46,19 +46,23 @@ def filtered_total(fact: DataFrame, condition: Column, measure: str, alias: str)
 
 
 def units_in_year(fact: DataFrame, year: int = DEFAULT_YEAR) -> DataFrame:
+    """Bottles sold in completed sales during one year; NULL when none match."""
     return filtered_total(fact, F.col("year") == F.lit(year), "quantity_sold", "total_units")
 
 
 def category_value_in_year(fact: DataFrame, category: str, year: int = DEFAULT_YEAR) -> DataFrame:
+    """Value of one category (exact text) in one year; NULL when none match."""
     cond = (F.col("year") == F.lit(year)) & (F.col("category") == F.lit(category))
     return filtered_total(fact, cond, "value_sold", "total_value")
 
 
 def rose_value_in_year(fact: DataFrame, year: int = DEFAULT_YEAR, category: str = ROSE) -> DataFrame:
+    """Value of rosé sales in one year."""
     return category_value_in_year(fact, category, year)
 
 
 def sparkling_value_in_year(fact: DataFrame, year: int = DEFAULT_YEAR, category: str = SPARKLING) -> DataFrame:
+    """Value of sparkling-wine sales in one year."""
     return category_value_in_year(fact, category, year)
 
 

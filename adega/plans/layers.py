@@ -162,6 +162,7 @@ def _each(items: Sequence[str], action: Callable[[str], None], parallelism: int)
 
 
 def layer_union(spark: SparkSession, lake: Lakehouse, layer: str, names: Sequence[str], label: str) -> DataFrame:
+    """Union of a layer's tables by name, each row labelled with its table."""
     frames = [spark.table(lake.table(layer, n)).select(F.lit(n).alias(label), "*") for n in names]
     return reduce(DataFrame.unionByName, frames)
 
@@ -207,6 +208,7 @@ def promote_silver(
 
 
 def bronze_tables(spark: SparkSession, lake: Lakehouse) -> list[str]:
+    """Names of the permanent tables of the bronze layer, sorted."""
     return sorted(r.table_name for r in catalog.show_tables(spark, lake, "bronze").collect())
 
 
