@@ -86,7 +86,59 @@ class Vote:
     weights: np.ndarray
 
     @classmethod
-    def fit(
+    def fit(cls, rows: np.ndarray, labels: np.ndarray) -> Vote:
+        classes = sorted(set(labels.tolist()))
+        machines = []
+        for a, b in combinations(classes, 2):
+            of = (labels == a) | (labels == b)
+            machines.append(_fit_machine(rows[of].astype(float), np.where(labels[of] == a, 1.0, -1.0)))
+        return cls(classes, np.array(machines, dtype=np.float32).reshape(len(machines), rows.shape[1]))
+
+    def choose(self, rows: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Number of the winning class of each row, and how sure it is (0 to 1)."""
+        wins = np.zeros((len(rows), len(self.classes)))
+        margins = rows @ self.weights.T
+        for (a, b), margin in zip(combinations(range(len(self.classes)), 2), margins.T, strict=True):
+            sure = 1 / (1 + np.exp(-4.0 * margin))
+            wins[:, a] += sure
+            wins[:, b] += 1 - sure
+        best = wins.argmax(axis=1)
+        return best, wins[np.arange(len(rows)), best] / max(1, len(self.classes) - 1)
+
+
+@dataclass
+class LanguageModel:
+    """A vote between families, and within each family a vote between its languages."""
+
+    families: Vote
+    languages: dict[str, Vote]
+
+    @classmethod
+    def fit(cls, rows: np.ndarray, labels: list[str]) -> LanguageModel:
+        langs = np.array(labels)
+        family = np.array([FAMILY_OF.get(x, x) for x in labels])
+        within = {f: Vote.fit(rows[family == f], langs[family == f]) for f in set(family.tolist())}
+        return cls(Vote.fit(rows, family), within)
+
+    def predict(self, texts: list[str | None]) -> tuple[list[str], list[float]]:
+        """Language and score of each text; ``und`` and 0 for one without a letter."""
+        rows = features(texts)
+        one_family = len(self.families.classes) == 1
+        family, sure = (np.zeros(len(texts), int), np.ones(len(texts))) if one_family else self.families.choose(rows)
+        names = np.full(len(texts), UNKNOWN, dtype=object)
+        for number, name in enumerate(self.families.classes):
+            at = np.flatnonzero(family == number)
+            if len(at):
+                vote = self.languages[name]
+                chosen, within = vote.choose(rows[at]) if len(vote.classes) > 1 else (np.zeros(len(at), int), 1.0)
+                names[at] = np.array(vote.classes, dtype=object)[chosen]
+                sure[at] *= within
+        unknown = np.array([not (t and _LETTER.search(t)) for t in texts], dtype=bool)
+        names[unknown], sure[unknown] = UNKNOWN, 0.0
+        return names.tolist(), np.clip(sure, 0, 1).tolist()
+
+
+def fit(
     labelled: DataFrame, id_column: str = "doc_id", text_column: str = "text", label_column: str = "lang",
     sample: int = SAMPLE,
 ) -> LanguageModel | None:
