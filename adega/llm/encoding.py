@@ -23,7 +23,7 @@ _LATIN_WORD = re.compile(r"([A-Za-z\u00c0-\u00d6\u00d8-\u00f6\u00f8-\u00ff]+)([!
 class WordEncoder:
     """Encodes texts with the tokenizer in ``path``; keeps ids of up to ``memory`` words."""
 
-    def __init__(self, path: str, memory: int = 1_000_000) -> None:
+    def __init__(self, path: str, memory: int = 500_000) -> None:
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         from tokenizers import Tokenizer
 

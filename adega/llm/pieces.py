@@ -45,7 +45,7 @@ START: State = (0, "")
 class Pieces:
     """The pieces of a SentencePiece BPE model with byte fallback, read from ``path``."""
 
-    def __init__(self, path: str, memory: int = 1_000_000) -> None:
+    def __init__(self, path: str, memory: int = 500_000) -> None:
         import sentencepiece
 
         model = sentencepiece.SentencePieceProcessor(model_file=path)
