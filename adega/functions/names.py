@@ -1,4 +1,4 @@
-"""Column naming rules for the silver layer and safe column drops."""
+"""Column naming rules for the silver layer."""
 
 from __future__ import annotations
 
@@ -50,8 +50,3 @@ def normalize_columns(df: DataFrame, rules: Sequence[tuple[str, str]] = SILVER_N
     """Rename every column at once (one projection) by the silver rules."""
     return df.toDF(*[new for _, new in normalized_names(df.columns, rules)])
 
-
-def safe_drop(df: DataFrame, columns: Iterable[str]) -> DataFrame:
-    """Drop the listed columns that exist, matching the name's case exactly."""
-    present = set(df.columns)
-    return df.drop(*[c for c in columns if c in present])

@@ -15,6 +15,7 @@
 from __future__ import annotations
 
 import datetime as dt
+import logging
 from collections.abc import Callable, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from functools import reduce
@@ -24,7 +25,7 @@ from pyspark.sql import functions as F
 
 from adega.functions import lineage
 from adega.functions.money import parse_amount
-from adega.functions.names import normalize_columns, normalized_names, safe_drop
+from adega.functions.names import normalize_columns, normalized_names
 from adega.plans import gold
 from adega.session import work_path
 from adega.sources import catalog, tables
@@ -35,6 +36,8 @@ from adega.sources.tables import SALE_COLUMNS
 
 COMBINED_TABLE = "sales_combined"
 BRONZE_LINEAGE = ("bronze_loaded_at", "file_name")
+LOG = logging.getLogger(__name__)
+
 STEPS = ("setup_layers", "land_source_tables", "load_bronze", "promote_silver", "combine_silver", "build_gold")
 
 
@@ -181,9 +184,10 @@ def promote_table(
     """
     df = spark.table(source)
     renamed = normalize_columns(df)
-    dropped = safe_drop(renamed, [n for _, n in normalized_names(BRONZE_LINEAGE)])
+    lineage_names = {new for _, new in normalized_names(BRONZE_LINEAGE)}
+    business = renamed.select(*[f"`{c}`" for c in renamed.columns if c not in lineage_names])
     label = bronze_table or source.split(".")[-1]
-    silver = lineage.stamp_silver(dropped, label, run_time)
+    silver = lineage.stamp_silver(business, label, run_time)
     return catalog.replace_table(silver, destination or source)
 
 
@@ -286,7 +290,7 @@ def refresh(
     sources: Mapping[str, DataFrame],
     run_time: dt.datetime | None = None,
     fail_at: str | None = None,
-    stale_lock_seconds: float = 6 * 3600,
+    stale_lock_seconds: float = 600,
 ) -> DataFrame:
     """Run setup, landing, bronze, silver, combine and gold in order.
 
@@ -294,17 +298,17 @@ def refresh(
     run and leaves earlier outputs in place. Each step replaces its outputs,
     so a rerun after a stop gives the same gold tables as an uninterrupted
     run. One run at a time: a lock file under the lakehouse root is taken
-    for the duration; a lock older than ``stale_lock_seconds`` is treated as
+    and renewed for the duration; one not renewed for ``stale_lock_seconds`` was
     left by a run that was killed. ``fail_at`` names a step to fail on
     purpose, to rehearse a stop. Returns ``step, status, rows_out``.
     """
     run_time = run_time or run_time_now()
     catalog.make_dirs(spark, lake.root)
     lock = f"{lake.root}/_refresh.lock"
-    if not catalog.acquire_lock(spark, lock, stale_lock_seconds):
-        raise RefreshInProgressError(f"another refresh holds {lock}")
     results: list[tuple[str, str, int | None]] = []
-    try:
+    with catalog.hold_lock(spark, lock, stale_lock_seconds) as held:
+        if not held:
+            raise RefreshInProgressError(f"another refresh holds {lock}")
         actions: dict[str, Callable[[], int | None]] = {
             "setup_layers": lambda: (catalog.create_layers(spark, lake).collect(), None)[1],
             "land_source_tables": lambda: _total(land_tables(spark, sources, lake.landing_path), "rows_written"),
@@ -323,10 +327,9 @@ def refresh(
                     raise RuntimeError(f"step {step} stopped on request")
                 results.append((step, "succeeded", actions[step]()))
             except Exception:
+                LOG.exception("refresh step %s failed", step)
                 failed = True
                 results.append((step, "failed", None))
-    finally:
-        catalog.release_lock(spark, lock)
     return spark.createDataFrame(results, "step string, status string, rows_out bigint")
 
 

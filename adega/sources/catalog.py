@@ -5,16 +5,18 @@ catalog namespaces whose managed tables live under one root folder, plus a
 landing folder of raw files. Table formats without MERGE or atomic replace
 are handled here: ``replace_table`` writes a staging table, drops the old one
 and renames the staging table into place. That assumes a single writer per
-table (one refresh at a time, see ``acquire_lock``) and rewrites the whole
-table; it is not atomic, but the old rows are only dropped after the new ones
-are fully written.
+table (one refresh at a time, see ``hold_lock``) and rewrites the whole
+table. The old rows are only dropped after the new ones are fully written; if a
+run stops between the drop and the rename, the next one finishes the rename.
 """
 
 from __future__ import annotations
 
+import contextlib
 import dataclasses
+import threading
 import uuid
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -70,6 +72,11 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(hpath))
 
 
+def is_folder(spark: SparkSession, path: str) -> bool:
+    fs, hpath = _fs(spark, path)
+    return bool(fs.getFileStatus(hpath).isDirectory())
+
+
 def list_subfolders(spark: SparkSession, path: str) -> list[str]:
     """Names of the folders directly under ``path`` (sorted)."""
     fs, hpath = _fs(spark, path)
@@ -113,6 +120,33 @@ def release_lock(spark: SparkSession, path: str) -> None:
     fs.delete(hpath, False)
 
 
+@contextlib.contextmanager
+def hold_lock(spark: SparkSession, path: str, stale_after_seconds: float) -> Iterator[bool]:
+    """Hold a lock file for as long as the block runs; yields False when another run holds it.
+
+    A thread renews the file several times within ``stale_after_seconds``, so a
+    live run keeps its lock however long it takes, and only a dead run's lock goes stale.
+    """
+    if not acquire_lock(spark, path, stale_after_seconds):
+        yield False
+        return
+    done = threading.Event()
+
+    def renew() -> None:
+        while not done.wait(stale_after_seconds / 5):
+            fs, hpath = _fs(spark, path)
+            fs.setTimes(hpath, spark.sparkContext._jvm.System.currentTimeMillis(), -1)
+
+    keeper = threading.Thread(target=renew, daemon=True)
+    keeper.start()
+    try:
+        yield True
+    finally:
+        done.set()
+        keeper.join()
+        release_lock(spark, path)
+
+
 def create_layers(spark: SparkSession, lake: Lakehouse) -> DataFrame:
     """Create the landing folder and each layer namespace if missing.
 
@@ -138,8 +172,23 @@ def drop_table(spark: SparkSession, name: str) -> None:
     spark.sql(f"DROP TABLE IF EXISTS {name}")
 
 
+def _staged(spark: SparkSession, name: str) -> list[str]:
+    """Complete staging tables of ``name``; Spark lists a table only once its rows are written."""
+    namespace, _, table = name.rpartition(".")
+    listed = spark.sql(f"SHOW TABLES {f'IN {namespace} ' if namespace else ''}LIKE '{table}__staging_*'").collect()
+    return [f"{namespace}.{r.tableName}" if namespace else r.tableName for r in listed if not r.isTemporary]
+
+
+def recover_table(spark: SparkSession, name: str) -> None:
+    """Finish a replacement of ``name`` that stopped after the old table was dropped."""
+    if not table_exists(spark, name):
+        for staging in _staged(spark, name)[:1]:
+            spark.sql(f"ALTER TABLE {staging} RENAME TO {name}")
+
+
 def create_table(spark: SparkSession, name: str, schema: str) -> DataFrame:
     """Create an empty typed table if it does not exist."""
+    recover_table(spark, name)
     if not table_exists(spark, name):
         spark.catalog.createTable(name, source=TABLE_FORMAT, schema=spark.createDataFrame([], schema).schema)
     return spark.table(name)
@@ -160,8 +209,11 @@ def replace_table(
     and merges on them do not shuffle this side.
     """
     spark = df.sparkSession
-    staging = f"{name}__staging"
-    drop_table(spark, staging)
+    recover_table(spark, name)
+    for left_over in _staged(spark, name):
+        drop_table(spark, left_over)
+    # A name of its own, as a stopped run may have left files under an earlier one.
+    staging = f"{name}__staging_{uuid.uuid4().hex[:12]}"
     writer = df.write.format(TABLE_FORMAT).mode("overwrite")
     if partition_by:
         writer = writer.partitionBy(*partition_by)
