@@ -3,13 +3,14 @@
 from __future__ import annotations
 
 import collections
+import time
 
 import pytest
 from pyspark.sql import functions as F
 
 from adega.functions.names import NameCollisionError
 from adega.plans import gold, layers
-from adega.sources import catalog, tables
+from adega.sources import catalog, csv, tables
 from adega.sources.tables import SALE_COLUMNS
 from tests.helpers import assert_same_rows, rows_of
 
@@ -202,3 +203,41 @@ def test_setup_is_idempotent(spark, scratch):
     second = sorted(map(tuple, catalog.create_layers(spark, lake).collect()))
     assert first == second == sorted((layer, True) for layer in catalog.LAYER_COMMENTS)
     assert spark.table(lake.table("bronze", "kept")).count() == 1
+
+
+def test_csv_keeps_text_that_looks_like_the_null_marker(spark, scratch):
+    texts = ["\\N", "\\\\N", None, "", "N", "a\\N", "\\"]
+    df = spark.createDataFrame(list(enumerate(texts)), "i int, t string")
+    csv.write_csv(df, f"{scratch}/markers")
+    assert {int(r.i): r.t for r in csv.read_csv(spark, f"{scratch}/markers").collect()} == dict(enumerate(texts))
+
+
+@pytest.mark.parametrize("stop_before", ["DROP TABLE", "ALTER TABLE"])
+def test_replacement_stopped_halfway_loses_nothing(spark, scratch, monkeypatch, stop_before):
+    lake = catalog.isolated_lakehouse(f"{scratch}/stopped-{stop_before[:4]}")
+    catalog.create_layers(spark, lake)
+    name = lake.table("gold", "t")
+    catalog.replace_table(spark.range(5), name)
+    run = type(spark).sql
+
+    def stopping(self, query, *args, **kwargs):
+        if query.startswith(stop_before):
+            raise KeyboardInterrupt
+        return run(self, query, *args, **kwargs)
+
+    monkeypatch.setattr(type(spark), "sql", stopping)
+    with pytest.raises(KeyboardInterrupt):
+        catalog.replace_table(spark.range(7), name)
+    monkeypatch.undo()
+    assert catalog.create_table(spark, name, "id bigint").count() in (5, 7)
+    catalog.replace_table(spark.table(name).union(spark.range(1)), name)
+    assert spark.table(name).count() in (6, 8)
+
+
+def test_lock_is_renewed_while_held(spark, scratch):
+    path = f"{scratch}/kept.lock"
+    with catalog.hold_lock(spark, path, 1.0) as held:
+        assert held
+        time.sleep(2.5)
+        assert not catalog.acquire_lock(spark, path, stale_after_seconds=1.0)
+    assert not catalog.path_exists(spark, path)
