@@ -225,9 +225,7 @@ def test_incremental_load_keeps_keys_and_adds_above(spark, scratch, sf001):
     assert new_prod and min(new_prod) > max(before_prod.values())
     assert not new_loc or min(new_loc) > max(before_loc.values())
     assert len(set(after_prod.values())) == len(after_prod)
-    # Dimensions equal a rebuild from all rows, keys aside. The fact keeps every
-    # rebuilt row; merges never delete, so groups whose customer was renamed
-    # later stay until a full rebuild.
+    # All tables equal a rebuild from all rows, keys aside, also where a customer was renamed.
     fresh = catalog.isolated_lakehouse(f"{scratch}/incremental-fresh")
     catalog.create_layers(spark, fresh)
     gold.build_gold(spark, fresh, sales)
@@ -235,9 +233,9 @@ def test_incremental_load_keeps_keys_and_adds_above(spark, scratch, sf001):
         rows_of(spark.table(lake.table("gold", gold.DIM_CUSTOMER))),
         rows_of(spark.table(fresh.table("gold", gold.DIM_CUSTOMER))),
     )
-    merged_fact = collections.Counter(rows_of(spark.table(lake.table("gold", gold.FACT))))
-    rebuilt_fact = collections.Counter(rows_of(spark.table(fresh.table("gold", gold.FACT))))
-    assert not rebuilt_fact - merged_fact
+    assert_same_rows(
+        rows_of(spark.table(lake.table("gold", gold.FACT))), rows_of(spark.table(fresh.table("gold", gold.FACT)))
+    )
     assert_same_rows(
         rows_of(spark.table(lake.table("gold", gold.DIM_SALE_PRODUCT)).drop("product_key")),
         rows_of(spark.table(fresh.table("gold", gold.DIM_SALE_PRODUCT)).drop("product_key")),
