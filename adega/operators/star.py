@@ -144,6 +144,26 @@ def completed_fact(
     return _finish(_grain_totals(rows), dim_location, dim_customer)
 
 
+def completed_totals(sales: DataFrame, by_category: bool = True, rows_filter: Column | None = None) -> DataFrame:
+    """The fact's measures per year, state, origin country and (with ``by_category``) category.
+
+    Equal to aggregating the fact derived from ``sales``, whose customer and location joins keep
+    every row with an id and a complete location. So customers aren't joined, and
+    the per-sale dimension only when its category is asked for.
+    """
+    rows = _completed_rows(sales, with_category=False, rows_filter=rows_filter).where(
+        F.forall(F.array(*LOCATION_KEY), lambda part: part.isNotNull())
+        & F.col("customer_id").isNotNull() & F.col("sale_id").isNotNull()
+    )
+    keys = ["year", "state", "origin_country"]
+    if by_category:
+        rows = rows.join(sale_product_members(sales).select("sale_id", "category"), "sale_id")
+        keys.append("category")
+    return rows.groupBy(*keys).agg(
+        F.sum("_qty").alias("quantity_sold"), to_money(amount_sum("_amount")).alias("value_sold")
+    )
+
+
 def completed_fact_fanout(
     sales: DataFrame,
     dim_location: DataFrame | None,

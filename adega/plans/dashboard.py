@@ -11,12 +11,15 @@ Values are summed as decimals so totals do not depend on row order.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from adega.functions.sales import FRANCE, ROSE, SPARKLING
-from adega.plans.gold_model import COMPLETED_SALES_FACT_SQL, fact_from_sales
+from adega.operators import star
+from adega.plans.gold_model import COMPLETED_SALES_FACT_SQL, year_range
 from adega.sources import tables
 
 DEFAULT_YEAR = 2025
@@ -141,32 +144,36 @@ def sales_rollup(fact: DataFrame) -> DataFrame:
     )
 
 
-def _fact(spark: SparkSession, folder: str, year: int | None = None) -> DataFrame:
-    return fact_from_sales(tables.wine_sales(spark, folder), year)
+def _totals(
+    spark: SparkSession, folder: str, years: Sequence[int] | None = None, by_category: bool = True
+) -> DataFrame:
+    """What the reports need of the fact; a selection of years reaches the scan as date ranges."""
+    in_years = reduce(or_, map(year_range, years)) if years else None
+    return star.completed_totals(tables.wine_sales(spark, folder), by_category, in_years)
 
 
 def run_annual_sales_by_category(spark: SparkSession, folder: str) -> DataFrame:
-    return annual_sales_by_category(_fact(spark, folder))
+    return annual_sales_by_category(_totals(spark, folder))
 
 
 def run_units_in_year(spark: SparkSession, folder: str) -> DataFrame:
-    return units_in_year(_fact(spark, folder, DEFAULT_YEAR))
+    return units_in_year(_totals(spark, folder, [DEFAULT_YEAR], by_category=False))
 
 
 def run_rose_value_in_year(spark: SparkSession, folder: str) -> DataFrame:
-    return rose_value_in_year(_fact(spark, folder, DEFAULT_YEAR))
+    return rose_value_in_year(_totals(spark, folder, [DEFAULT_YEAR]))
 
 
 def run_sparkling_value_in_year(spark: SparkSession, folder: str) -> DataFrame:
-    return sparkling_value_in_year(_fact(spark, folder, DEFAULT_YEAR))
+    return sparkling_value_in_year(_totals(spark, folder, [DEFAULT_YEAR]))
 
 
 def run_country_units_in_year(spark: SparkSession, folder: str) -> DataFrame:
-    return country_units_in_year(_fact(spark, folder, DEFAULT_YEAR))
+    return country_units_in_year(_totals(spark, folder, [DEFAULT_YEAR], by_category=False))
 
 
 def run_category_share(spark: SparkSession, folder: str) -> DataFrame:
-    return category_share(_fact(spark, folder, DEFAULT_YEAR))
+    return category_share(_totals(spark, folder, [DEFAULT_YEAR]))
 
 
 # Selections the dashboard's global filters are exercised with.
@@ -178,11 +185,11 @@ SAMPLE_FILTERS = {
 
 
 def run_filtered_report(spark: SparkSession, folder: str) -> DataFrame:
-    return filtered_report(_fact(spark, folder), **SAMPLE_FILTERS)
+    return filtered_report(_totals(spark, folder, SAMPLE_FILTERS["years"]), **SAMPLE_FILTERS)
 
 
 def run_sales_rollup(spark: SparkSession, folder: str) -> DataFrame:
-    return sales_rollup(_fact(spark, folder))
+    return sales_rollup(_totals(spark, folder))
 
 
 _FACT = f"fact AS ({COMPLETED_SALES_FACT_SQL})"

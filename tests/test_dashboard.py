@@ -38,3 +38,15 @@ def test_filters_empty_list_selects_nothing(spark, sf001):
     assert dashboard.filtered_report(fact).count() == dashboard.annual_sales_by_category(fact).count()
     only_2025 = dashboard.global_filters(fact, years=[2025])
     assert rows_of(dashboard.category_share(only_2025)) == rows_of(dashboard.category_share(fact))
+
+
+def test_counters_scan_once_and_join_nothing(spark, sf0001):
+    for report in (dashboard.run_units_in_year, dashboard.run_country_units_in_year):
+        plan = report(spark, sf0001)._jdf.queryExecution().executedPlan().toString()
+        assert plan.count("FileScan") == 1 and "Join" not in plan
+
+
+def test_selected_years_reach_the_scan(spark, sf0001):
+    plan = dashboard.run_filtered_report(spark, sf0001)._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("FileScan") == 2
+    assert "GreaterThanOrEqual(sale_date,2024-01-01)" in plan
