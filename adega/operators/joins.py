@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from adega.operators.sketches import heavy_hitters
+from adega.operators.sketches import frequent_values
 
 # Lookups below this many rows are shipped to every task instead of shuffled.
 LOOKUP_ROW_LIMIT = 100_000
@@ -35,7 +35,7 @@ def skew_split_join(
 
     ``right`` holds at most one row per key (a dimension or register). Keys
     carrying more than ``hot_share`` of ``left``'s rows are found with a
-    one-pass heavy-hitter sketch (at most ``sketch_size`` of them); their
+    one-pass sketch (at most ``sketch_size`` of them); their
     ``right`` rows - no more than the hot keys - are broadcast, so hot rows
     join where they are. All other rows take an ordinary shuffle join.
     ``how`` is ``"inner"`` or ``"left"``.
@@ -43,8 +43,7 @@ def skew_split_join(
     total = left.count()
     if total == 0:
         return left.join(right, key, how)
-    hitters = heavy_hitters(left.select(key).where(F.col(key).isNotNull()), key, sketch_size)
-    hot = [r[key] for r in hitters.where(F.col("estimated") >= F.lit(hot_share * total)).select(key).collect()]
+    hot = [value for value, rows in frequent_values(left, key, sketch_size).items() if rows >= hot_share * total]
     if not hot:
         return left.join(right, key, how)
     is_hot = F.col(key).isin(hot)

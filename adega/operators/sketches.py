@@ -1,68 +1,23 @@
-"""Mergeable heavy-hitter summaries (Misra-Gries) over a distributed column.
-
-Each task summarises its partition into at most ``k`` counters; the summaries
-are merged by summing counters and subtracting the (k+1)-th largest, which
-keeps the guarantee of the one-pass algorithm: every estimate undercounts the
-true frequency by at most N / (k + 1), N being the number of rows. No raw key
-is shuffled, so a key holding a large share of the rows costs nothing extra.
-"""
+"""Frequent values of a column from Spark's own one-pass sketch."""
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from typing import Any
 
-import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from adega.session import pin
-
-
-def _summarize(column: str, k: int):
-    """The per-partition summary function.
-
-    Everything it uses is defined inside it, so Spark ships it to Python
-    workers by value and they need only pandas, not this package.
-    """
-
-    def reduce_counts(counts: pd.Series) -> pd.Series:
-        # Keep at most k counters: subtract the (k+1)-th largest, drop non-positives.
-        if len(counts) <= k:
-            return counts
-        threshold = counts.nlargest(k + 1).iloc[-1]
-        return counts[counts > threshold] - threshold
-
-    def summarize(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        counts: pd.Series | None = None
-        for batch in batches:
-            vc = batch[column].value_counts(dropna=False)
-            counts = vc if counts is None else counts.add(vc, fill_value=0)
-            if len(counts) > 4 * k:
-                counts = reduce_counts(counts)
-        if counts is None or counts.empty:
-            return
-        counts = reduce_counts(counts)
-        yield pd.DataFrame({column: counts.index.to_list(), "_count": counts.to_numpy().astype("int64")})
-
-    return summarize
+# Items a sketch tracks per wanted value; counts are off by at most about 3.5 rows in so many.
+TRACKED = 10_000
 
 
-def heavy_hitters(df: DataFrame, column: str, k: int = 2000) -> DataFrame:
-    """Approximate frequency of the most frequent values of ``column``.
+def frequent_values(df: DataFrame, column: str, k: int, tracked: int = TRACKED) -> dict[Any, int]:
+    """Estimated number of rows of up to ``k`` of the most frequent non-null values, largest first.
 
-    Returns ``(column, estimated)`` for at most ``k`` values. Each estimate is
-    at most N / (k + 1) below the true count, and any value whose true count
-    exceeds N / (k + 1) is present.
+    Values that stand out from the sketch's error are always found; with many equally
+    frequent values there may be fewer than ``k``. Partial sketches are merged, so no
+    raw value is shuffled, and at most ``k`` values reach the driver.
     """
-    value_type = df.schema[column].dataType.simpleString()
-    summaries = df.select(column).mapInPandas(
-        _summarize(column, k), f"{column} {value_type}, _count long"
-    )
-    # Counters only (at most k per partition); pinned so the data is read once.
-    merged = pin(summaries.groupBy(column).agg(F.sum("_count").alias("_count")))
-    # At most k + 1 counters reach the driver: the bound is the sketch size.
-    top = merged.orderBy(F.col("_count").desc()).limit(k + 1).collect()
-    threshold = top[-1]["_count"] if len(top) > k else 0
-    return merged.select(column, (F.col("_count") - F.lit(threshold)).alias("estimated")).where(
-        F.col("estimated") > 0
-    )
+    top = F.call_function("approx_top_k", F.col(column), F.lit(k), F.lit(max(tracked, k)))
+    found = df.where(F.col(column).isNotNull()).agg(top.alias("top")).first()["top"]
+    return {item["item"]: item["count"] for item in found or []}

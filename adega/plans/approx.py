@@ -2,12 +2,12 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from adega.functions.money import parse_amount
 from adega.operators.latest import current_completed_sales
-from adega.operators.sketches import heavy_hitters
+from adega.operators.sketches import frequent_values
 from adega.session import pin
 from adega.sources import tables
 from adega.sources.tables import SALE_COLUMNS
@@ -40,23 +40,22 @@ def approx_price_quantiles_by_category(sales: DataFrame, accuracy: int = 10_000)
     )
 
 
-def approx_top_customers(sales: DataFrame, top: int = 10, k: int = 2000) -> DataFrame:
+def approx_top_customers(sales: DataFrame, top: int = 10) -> DataFrame:
     """The ``top`` customer ids with the most sale rows, from a one-pass sketch.
 
-    With ``k`` counters each estimate is within N / (k + 1) of the true count.
+    If fewer ids stand out from the sketch's error, other ids fill the ranks;
+    any of them is as good as another within that error, and their rows are counted exactly.
     """
-    hitters = heavy_hitters(sales, "customer_id", k)
-    ranking = Window.orderBy(F.col("estimated").desc(), F.col("customer_id").asc())
-    # The sketch holds at most k rows, so ranking them in one task is bounded.
-    return (
-        hitters.orderBy(F.col("estimated").desc(), F.col("customer_id").asc())
-        .limit(top)
-        .select(
-            F.row_number().over(ranking).cast("int").alias("rank"),
-            "customer_id",
-            F.col("estimated").cast("double").alias("estimated_rows"),
-        )
-    )
+    found = frequent_values(sales, "customer_id", top)
+    ids = sales.select("customer_id").where(F.col("customer_id").isNotNull())
+    if len(found) < top:
+        known = F.col("customer_id").isin(*found) if found else F.lit(False)
+        others = [r.customer_id for r in ids.where(~known).distinct().limit(top - len(found)).collect()]
+        counted = ids.where(F.col("customer_id").isin(*others)).groupBy("customer_id").count().collect() if others else []
+        found |= {r["customer_id"]: r["count"] for r in counted}
+    ranked = sorted(found.items(), key=lambda item: (-item[1], item[0]))
+    rows = [(rank, customer, float(count)) for rank, (customer, count) in enumerate(ranked, 1)]
+    return sales.sparkSession.createDataFrame(rows, "rank int, customer_id string, estimated_rows double")
 
 
 def _uniform(*cols: Column) -> Column:

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from adega.functions.money import parse_amount
 from adega.operators.latest import current_completed_sales
+from adega.operators.sketches import frequent_values
 from adega.plans import approx
 from adega.sources import tables
 
@@ -61,19 +62,20 @@ def test_top_customers_error_bounds(spark, sf001):
         assert counts[r.customer_id] >= tenth - 0.002 * n
 
 
-def test_heavy_hitters_small_k_bound(spark):
+def test_frequent_values_find_the_hot_one(spark):
     # A skewed column where one value holds a third of the rows.
-    rows = [("hot",)] * 3000 + [(f"v{i % 700}",) for i in range(6000)]
-    df = spark.createDataFrame(rows, "v string").repartition(5)
-    from adega.operators.sketches import heavy_hitters
-
-    k = 50
-    est = {r.v: r.estimated for r in heavy_hitters(df, "v", k).collect()}
-    true = collections.Counter(v for (v,) in rows)
-    bound = len(rows) / (k + 1)
-    assert "hot" in est
-    for v, e in est.items():
-        assert 0 <= true[v] - e <= bound
+    rows = [("hot",)] * 3000 + [(f"v{i % 700}",) for i in range(6000)] + [(None,)] * 9000
+    found = frequent_values(spark.createDataFrame(rows, "v string").repartition(5), "v", 50)
+    assert next(iter(found)) == "hot"
+    assert abs(found["hot"] - 3000) <= 0.001 * len(rows)
+
+
+def test_top_customers_fill_ten_ranks_when_most_are_tied(spark):
+    ids = ["frequent"] * 50 + [f"c{i}" for i in range(40_000)]
+    out = approx.approx_top_customers(spark.createDataFrame([(i,) for i in ids], "customer_id string")).collect()
+    assert [r.rank for r in out] == list(range(1, 11))
+    assert out[0].customer_id == "frequent"
+    assert len({r.customer_id for r in out}) == 10
 
 
 def test_sample_is_seeded_and_proportional(spark, sf001):
