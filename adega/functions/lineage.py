@@ -36,11 +36,6 @@ def stamp_bronze(df: DataFrame, label: str | None = None, run_time: dt.datetime
     return stamp(df, "bronze_loaded_at", "file_name", label, run_time)
 
 
-def stamp_table(df: DataFrame, table: str, run_time: dt.datetime | None = None) -> DataFrame:
-    """Append ``silver_loaded_at`` and the table label ``table_name``."""
-    return stamp(df, "silver_loaded_at", "table_name", table, run_time)
-
-
 def stamp_silver(df: DataFrame, bronze_table: str, run_time: dt.datetime | None = None) -> DataFrame:
     """Append the source bronze table name and one silver load time per run."""
     return df.withColumns({"BRONZE_TABLE": F.lit(bronze_table), "SILVER_LOADED_AT": load_time(run_time)})

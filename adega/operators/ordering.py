@@ -38,7 +38,7 @@ def _bytes(text: str) -> int:
     return int(float(number) * _UNITS[unit])
 
 
-def range_count(df: DataFrame, cap: int = 1_000_000) -> int:
+def range_count(df: DataFrame) -> int:
     """Number of ranges for ``df``: the shuffle-partition setting, or more when
     the files it reads hold more than one scan split per range.
 
@@ -54,7 +54,7 @@ def range_count(df: DataFrame, cap: int = 1_000_000) -> int:
         leaf = leaves.apply(i)
         if leaf.getClass().getSimpleName() == "LogicalRelation":
             total += int(str(leaf.stats().sizeInBytes()))
-    return int(min(max(configured, -(-total // split)), cap))
+    return max(configured, -(-total // split))
 
 
 def global_rank(

@@ -7,6 +7,7 @@
   buyers come back for a second completed purchase within a window.
 * ``basket_mix_by_state`` shows each category's share of value per buyer
   state and quarter, for regional stock planning.
+* ``label_seasonality`` shows in which months each label sells, to time promotions.
 
 All aggregate before any window: sales are reduced to one row per
 (customer, day), (label, month) or (state, quarter, category) first, so no
@@ -69,6 +70,43 @@ def repeat_purchase_rate(sales: DataFrame, within_days: int = 90) -> DataFrame:
     ).withColumn("repeat_rate", F.col("repeat_buyers") / F.col("buyers"))
 
 
+def label_seasonality(sales: DataFrame) -> DataFrame:
+    """Completed-sales value per label and calendar month over all years, to time promotions.
+
+    ``years`` counts the years with such a sale. ``month_share`` divides by the
+    label's value over all months, through a window over at most twelve rows per label; it is NULL when
+    that is zero.
+    """
+    cur = current_completed_sales(sales, ["sale_id", "sale_date", "label", "price"]).where(
+        F.col("sale_date").isNotNull() & F.col("label").isNotNull()
+    )
+    per = cur.groupBy("label", F.month("sale_date").alias("month")).agg(
+        F.size(F.collect_set(F.year("sale_date"))).cast("bigint").alias("years"),
+        F.coalesce(amount_sum(parse_amount("price")).cast("double"), F.lit(0.0)).alias("value"),
+    )
+    total = F.sum("value").over(Window.partitionBy("label"))
+    return per.select("label", "month", "years", "value", F.when(total != 0, F.col("value") / total).alias("month_share"))
+
+
+LABEL_SEASONALITY_SQL = """
+WITH cur AS (
+  SELECT label, sale_date, status, price FROM (
+    SELECT *, row_number() OVER (PARTITION BY sale_id ORDER BY extracted_at DESC) AS rn FROM wine_sales) WHERE rn = 1),
+per AS (
+  SELECT label, month(sale_date)::INT AS month, COUNT(DISTINCT year(sale_date)) AS years,
+         COALESCE(SUM(TRY_CAST(replace(price, ',', '') AS DECIMAL(18,2))), 0)::DOUBLE AS value
+  FROM cur WHERE status = 'concluída' AND sale_date IS NOT NULL AND label IS NOT NULL GROUP BY ALL)
+SELECT label, month, years, value,
+       CASE WHEN SUM(value) OVER (PARTITION BY label) <> 0
+            THEN value / SUM(value) OVER (PARTITION BY label) END AS month_share
+FROM per
+"""
+
+
+def run_label_seasonality(spark: SparkSession, folder: str) -> DataFrame:
+    return label_seasonality(tables.wine_sales(spark, folder))
+
+
 def basket_mix_by_state(sales: DataFrame) -> DataFrame:
     """Each category's share of completed-sales value per buyer state and quarter.
 

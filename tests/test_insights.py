@@ -49,3 +49,10 @@ def test_label_price_drift_against_brute_force(spark, sf001):
         at_or_below = bisect.bisect_right(values, r.median_price) / len(values)
         assert r.median_price in values
         assert below - 0.01 <= 0.5 <= at_or_below + 0.01
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_label_seasonality_matches_sql(spark, data_root, folder):
+    path = f"{data_root}/{folder}"
+    out = insights.label_seasonality(tables.wine_sales(spark, path))
+    assert_matches_sql(out, path, insights.LABEL_SEASONALITY_SQL)
