@@ -26,6 +26,7 @@ import pyarrow as pa
 import regex
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, IntegerType
 
 from adega.llm import tables
 from adega.llm.merges import NEVER, Merges
@@ -226,7 +227,7 @@ def prefix_counts(
     refer to the text in composed form (NFC), as the tokenizer reads it.
     """
     schema = docs.select(F.col(id_column)).schema
-    schema = schema.add("n_bytes", "long").add("n_tokens", "long").add("prefix_tokens", "array<int>")
+    schema = schema.add("n_bytes", "long").add("n_tokens", "long").add("prefix_tokens", ArrayType(IntegerType()))
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         counter = _counter(tokenizer)
