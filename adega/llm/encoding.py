@@ -14,10 +14,13 @@ import re
 import numpy as np
 
 _WORD_BREAK = re.compile(r" (?<=\S )(?=\S)")
-# Texts without these have word breaks at all their spaces.
-_LOOSE_SPACE = re.compile(r"[^\S \n]| [ \n]|\n |^ | $")
-# A word of Latin letters and the punctuation after it, which both vocabularies split from each other.
-_LATIN_WORD = re.compile(r"([A-Za-z\u00c0-\u00d6\u00d8-\u00f6\u00f8-\u00ff]+)([!-&(-/:-@\[-`{-~]*)")
+# Without this, and without a space at either end, a text has a word break at every space.
+_LOOSE_SPACE = re.compile(r" \s")
+# A word of Latin letters and the punctuation after it, which both vocabularies split from each other;
+# then perhaps a line break and another such word.
+_LETTERS = "[A-Za-z\u00c0-\u00d6\u00d8-\u00f6\u00f8-\u00ff]+"
+_MARKS = r"[!-&(-/:-@\[-`{-~]*"
+_LATIN_WORDS = re.compile(f"({_LETTERS})({_MARKS})(?:(\n{_LETTERS})({_MARKS}))?")
 
 
 class WordEncoder:
@@ -40,10 +43,13 @@ class WordEncoder:
         return np.array(self._tokenizer.encode(text, add_special_tokens=False).ids, dtype="<u4").tobytes()
 
     def _learn_words(self, words: list[str]) -> None:
-        """Encode words of letters in one call, each with a space before it."""
-        found = self._tokenizer.encode(" " + " ".join(words), add_special_tokens=False)
+        """Encode words of letters, each after the same white space, in one call."""
+        found = self._tokenizer.encode("".join(words), add_special_tokens=False)
         ids = np.array(found.ids, dtype="<u4").tobytes()
-        ends = np.searchsorted(np.array(found.word_ids), np.arange(1, len(words) + 1)) * 4
+        numbers = np.array(found.word_ids)
+        # A line break before a word may be a word of its own.
+        each = (int(numbers[-1]) + 1) // len(words)
+        ends = np.searchsorted(numbers, np.arange(1, len(words) + 1) * each) * 4
         start = 0
         for word, end in zip(words, ends.tolist(), strict=True):
             self._words[word] = ids[start:end]
@@ -53,35 +59,42 @@ class WordEncoder:
         """Remember the ids of texts between single spaces, each with a space before it."""
         if len(self._words) > self._memory:
             self._words.clear()
-        split = {}
+        if len(self._marks) > self._memory:
+            self._marks = {"": b""}
+        split = []
         for part in parts:
-            if m := _LATIN_WORD.fullmatch(part):
-                split[part] = (m[1].lower() if self._lower else m[1]), m[2]
+            if m := _LATIN_WORDS.fullmatch(part):
+                word, marks, more, more_marks = m.groups("")
+                if self._lower:
+                    word, more = word.lower(), more.lower()
+                split.append((part, " " + word, marks, more, more_marks))
             else:
                 self._known[part] = self._encode(" " + part)
-        if new := list({word for word, _ in split.values() if word not in self._words}):
+        words, marks = self._words, self._marks
+        if new := list({x[1] for x in split if x[1] not in words}):
             self._learn_words(new)
-        for part, (word, marks) in split.items():
-            if marks not in self._marks:
-                if len(self._marks) > self._memory:
-                    self._marks = {"": b""}
-                self._marks[marks] = self._encode(marks)
-            self._known[part] = self._words[word] + self._marks[marks]
+        words[""] = b""
+        if new := list({x[3] for x in split if x[3] not in words}):
+            self._learn_words(new)
+        for run in {m for x in split for m in (x[2], x[4]) if m not in marks}:
+            marks[run] = self._encode(run)
+        for part, word, after, more, more_after in split:
+            self._known[part] = words[word] + marks[after] + words[more] + marks[more_after]
 
     def encode(self, text: str | None) -> bytes:
         """Ids of one text as little-endian unsigned 32-bit integers; null counts as empty."""
         if not text:
             return b""
-        first, *rest = _WORD_BREAK.split(text) if _LOOSE_SPACE.search(text) else text.split(" ")
+        loose = text[0] == " " or text[-1] == " " or _LOOSE_SPACE.search(text)
+        first, *rest = _WORD_BREAK.split(text) if loose else text.split(" ")
         known = self._known
-        try:
-            body = b"".join([known[part] for part in rest])
-        except KeyError:
+        found = list(map(known.get, rest))
+        if None in found:
             if len(known) > self._memory:
                 known.clear()
             self._learn({part for part in rest if part not in known})
-            body = b"".join([known[part] for part in rest])
-        return self._encode(first) + body
+            found = map(known.__getitem__, rest)
+        return self._encode(first) + b"".join(found)
 
 
 @functools.lru_cache(maxsize=2)
