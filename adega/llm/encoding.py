@@ -26,7 +26,7 @@ _LATIN_WORDS = re.compile(f"({_LETTERS})({_MARKS})(?:(\n{_LETTERS})({_MARKS}))?"
 class WordEncoder:
     """Encodes texts with the tokenizer in ``path``; keeps ids of up to ``memory`` words."""
 
-    def __init__(self, path: str, memory: int = 500_000) -> None:
+    def __init__(self, path: str, memory: int = 400_000) -> None:
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         from tokenizers import Tokenizer
 
@@ -37,7 +37,9 @@ class WordEncoder:
         self._memory = memory
         self._words: dict[str, bytes] = {}
         self._marks: dict[str, bytes] = {"": b""}
+        # When the newer half is full it becomes the older one, from which words still in use come back.
         self._known: dict[str, bytes] = {}
+        self._older: dict[str, bytes] = {}
 
     def _encode(self, text: str) -> bytes:
         return np.array(self._tokenizer.encode(text, add_special_tokens=False).ids, dtype="<u4").tobytes()
@@ -57,13 +59,15 @@ class WordEncoder:
 
     def _learn(self, parts: set[str]) -> None:
         """Remember the ids of texts between single spaces, each with a space before it."""
-        if len(self._words) > self._memory:
+        if len(self._words) > 2 * self._memory:
             self._words.clear()
         if len(self._marks) > self._memory:
             self._marks = {"": b""}
         split = []
         for part in parts:
-            if m := _LATIN_WORDS.fullmatch(part):
+            if part in self._older:
+                self._known[part] = self._older[part]
+            elif m := _LATIN_WORDS.fullmatch(part):
                 word, marks, more, more_marks = m.groups("")
                 if self._lower:
                     word, more = word.lower(), more.lower()
@@ -91,7 +95,8 @@ class WordEncoder:
         found = list(map(known.get, rest))
         if None in found:
             if len(known) > self._memory:
-                known.clear()
+                self._older, self._known = known, {}
+                known = self._known
             self._learn({part for part in rest if part not in known})
             found = map(known.__getitem__, rest)
         return self._encode(first) + b"".join(found)
