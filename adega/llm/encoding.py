@@ -26,7 +26,7 @@ _LATIN_WORDS = re.compile(f"({_LETTERS})({_MARKS})(?:(\n{_LETTERS})({_MARKS}))?"
 class WordEncoder:
     """Encodes texts with the tokenizer in ``path``; keeps ids of up to ``memory`` words."""
 
-    def __init__(self, path: str, memory: int = 400_000) -> None:
+    def __init__(self, path: str, memory: int = 300_000) -> None:
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         from tokenizers import Tokenizer
 

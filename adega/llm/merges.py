@@ -25,7 +25,7 @@ class Merges:
         self,
         rank: Callable[[str, str], float],
         symbols: Callable[[str], Sequence[str]] = list,
-        memory: int = 500_000,
+        memory: int = 250_000,
     ) -> None:
         self._rank = rank
         self._symbols = symbols

@@ -45,7 +45,7 @@ START: State = (0, "")
 class Pieces:
     """The pieces of a SentencePiece BPE model with byte fallback, read from ``path``."""
 
-    def __init__(self, path: str, memory: int = 500_000) -> None:
+    def __init__(self, path: str, memory: int = 250_000) -> None:
         import sentencepiece
 
         model = sentencepiece.SentencePieceProcessor(model_file=path)
@@ -239,9 +239,11 @@ def encode_texts(
     def whole(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         pieces = _pieces(model)
         for batch in batches:
-            tokens = [pieces.encode(text) for text in batch.column(1).to_pylist()]
-            chunks = pa.array(np.zeros(len(tokens), dtype=np.int64))
-            yield pa.RecordBatch.from_arrays([batch.column(0), chunks, pa.array(tokens, pa.binary())], ["id", "chunk", "tokens"])
+            for start in range(0, batch.num_rows, 512):
+                ids, texts = batch.slice(start, 512).columns
+                tokens = pa.array([pieces.encode(text) for text in texts.to_pylist()], pa.binary())
+                chunks = pa.array(np.zeros(len(tokens), dtype=np.int64))
+                yield pa.RecordBatch.from_arrays([ids, chunks, tokens], ["id", "chunk", "tokens"])
 
     result = rows.select("id").schema.add("chunk", "long").add("tokens", "binary")
     short = rows.where(~is_long).mapInArrow(whole, result)
