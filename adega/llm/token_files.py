@@ -111,7 +111,7 @@ class Code:
 
 
 def _count_tokens(tokens: DataFrame) -> DataFrame:
-    """``(symbol, length-free count)`` over all rows; each task sums its own part first."""
+    """``(symbol, n)``: how often each id occurs; each task sums its own part first."""
 
     def counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         total = np.zeros(1, dtype=np.int64)
