@@ -89,7 +89,10 @@ def test_history_merge_equals_full_build(spark, scratch, data_root):
     stored = c.store_customer_history(c.customer_history(early), path)
     closed_before = rows_of(stored.where(~F.col("is_current")))
     newly_closed, current = c.merge_customer_history(stored, late)
-    merged = c.append_customer_history(path, newly_closed, current)
+    # A load that stopped after storing the closed versions leaves the current ones as they were.
+    stopped = c.append_customer_history(path, newly_closed, stored.where("is_current"), "late")
+    newly_closed, current = c.merge_customer_history(stopped, late)
+    merged = c.append_customer_history(path, newly_closed, current, "late")
     assert_same_rows(rows_of(merged), rows_of(c.customer_history(sales)))
     # Closed versions written before the merge are still there unchanged.
     after = set(rows_of(merged.where(~F.col("is_current"))))
@@ -160,6 +163,16 @@ def test_sizing_conf_scales_with_input():
     assert int(sizing_conf(100 << 40)["spark.sql.shuffle.partitions"]) == 409_600
 
 
+def test_history_store_starts_empty_and_is_replaced(spark, scratch, data_root):
+    history = c.customer_history(tables.wine_sales(spark, f"{data_root}/odd"))
+    path = f"{scratch}/history-replaced"
+    stored = c.store_customer_history(history.limit(0), path)
+    assert stored.count() == 0
+    closed, current = history.where(~F.col("is_current")), history.where("is_current")
+    assert_same_rows(rows_of(c.append_customer_history(path, closed, current, "day")), rows_of(history))
+    assert c.store_customer_history(current, path).count() == current.count()
+
+
 def test_history_job_merges_the_last_day(spark, data_root):
     folder = f"{data_root}/odd"
     got = c.run_customer_history_scd2(spark, folder)
