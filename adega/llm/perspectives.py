@@ -5,21 +5,25 @@ the same dialogue with that person's turns as the assistant's and everybody
 else's as named users'. Only the assistant's turns count for the loss; their
 places in the rendered text are listed beside it.
 
-All steps are column expressions, aggregations and a join by conversation.
+All steps are column expressions, aggregations and joins. Only conversations too long
+for one row are ranked turn by turn; their parts in order are the whole dialogue.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from adega.llm import tables
 from adega.llm.columns import let, running_totals
+from adega.operators.ordering import global_rank
 
 OPEN, CLOSE = "<|im_start|>", "<|im_end|>\n"
-# Turn numbers and turns in one rendered part of a conversation, at most.
-PART_SPAN = 64
+ASSISTANT_HEAD = OPEN + "assistant\n"
+# Turns in one rendered part of a conversation, at most.
 PART_TURNS = 256
+# Characters of a text that take part in ranking the turns of a long conversation.
+ORDER_WIDTH = 64
 
 
 def _plain(text: Column) -> Column:
@@ -27,13 +31,15 @@ def _plain(text: Column) -> Column:
     return F.regexp_replace(F.coalesce(text, F.lit("")), r"<\|im_(start|end)\|>", r"<\| im_$1\|>")
 
 
-def _rendered(turns: Column, speaker: Column) -> Column:
-    """The dialogue as ``speaker`` would continue it, with the places of that speaker's texts."""
+def _user_head(role: Column) -> Column:
+    name = F.regexp_replace(F.coalesce(role, F.lit("unknown")), r"\s+", "_")
+    return F.concat(F.lit(OPEN + "user name="), name, F.lit("\n"))
+
+
+def _rendered(turns: Column, speaker: Column, start: Column) -> Column:
+    """The dialogue as ``speaker`` would continue it, with the places of that speaker's texts counted from ``start``."""
     own = lambda t: t["role"].eqNullSafe(speaker)
-    name = lambda t: F.regexp_replace(F.coalesce(t["role"], F.lit("unknown")), r"\s+", "_")
-    head = lambda t: F.when(own(t), OPEN + "assistant\n").otherwise(
-        F.concat(F.lit(OPEN + "user name="), name(t), F.lit("\n"))
-    )
+    head = lambda t: F.when(own(t), F.lit(ASSISTANT_HEAD)).otherwise(_user_head(t["role"]))
     heads, texts = F.transform(turns, head), F.transform(turns, lambda t: t["text"])
 
     def with_masks(pieces: Column) -> Column:
@@ -43,7 +49,11 @@ def _rendered(turns: Column, speaker: Column) -> Column:
             spans = F.transform(
                 turns,
                 lambda t, i: F.when(
-                    own(t), F.struct((ends[i] - F.length(t["text"]) - len(CLOSE)).alias("start"), ends[i].alias("end"))
+                    own(t),
+                    F.struct(
+                        (start + ends[i] - F.length(t["text"]) - len(CLOSE)).alias("start"),
+                        (start + ends[i]).alias("end"),
+                    ),
                 ),
             )
             return F.filter(spans, lambda s: s.isNotNull())
@@ -53,6 +63,33 @@ def _rendered(turns: Column, speaker: Column) -> Column:
     return let(F.zip_with(heads, texts, lambda h, t: F.concat(h, t, F.lit(CLOSE))), with_masks)
 
 
+def _ranked(said: DataFrame) -> DataFrame:
+    """Turns of long conversations with ``rank`` and ``part``: runs of ``PART_TURNS`` turns in order."""
+    keyed = said.withColumn("opening", F.substring("text", 1, ORDER_WIDTH)).withColumn("hash", F.xxhash64("text"))
+    ranked = global_rank(keyed, ["id", "turn", "role", "opening", "hash", "row"])
+    first = ranked.groupBy("id").agg(F.min("rank").alias("first"))
+    part = F.floor((F.col("rank") - F.col("first")) / PART_TURNS)
+    return ranked.join(first, "id").select("id", part.alias("part"), "rank", "turn", "role", "text")
+
+
+def _part_starts(ranked: DataFrame, speakers: DataFrame) -> DataFrame:
+    """Where each part's text starts in the whole dialogue, for every speaker.
+
+    Works on lengths alone: one small row per part and speaker.
+    """
+    length = F.length(_user_head(F.col("role"))) + F.length("text") + len(CLOSE)
+    by_role = ranked.groupBy("id", "part", F.struct("role").alias("speaker")).agg(
+        F.sum(length).alias("length"), F.count(F.lit(1)).alias("own")
+    )
+    parts = by_role.groupBy("id", "part").agg(F.sum("length").alias("length"))
+    seen = parts.join(speakers, "id").join(by_role.drop("length"), ["id", "part", "speaker"], "left")
+    # The speaker's own turns have the assistant's head in place of a named user's.
+    change = len(ASSISTANT_HEAD) - F.length(_user_head(F.col("speaker.role")))
+    size = F.col("length") + F.coalesce("own", F.lit(0)) * change
+    before = Window.partitionBy("id", "speaker").orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
+    return seen.select("id", "part", "speaker", F.coalesce(F.sum(size).over(before), F.lit(0)).alias("start"))
+
+
 def rotate(
     turns: DataFrame, id_column: str = "conv_id", turn_column: str = "turn", role_column: str = "role",
     text_column: str = "text",
@@ -60,43 +97,42 @@ def rotate(
     """One rendering of every conversation per participant.
 
     Result: the conversation's id, ``speaker`` (whose turns are the
-    assistant's), ``part`` and ``copy``, ``turns``, ``text``, and ``masks``: the spans (code
+    assistant's), ``part``, ``turns``, ``start``, ``text``, and ``masks``: the spans (code
     points, end exclusive) that count for the loss, each with its closing mark.
 
-    Turns go by number, then by role and text. A conversation is one part, unless its turn numbers
-    span more than ``PART_SPAN``: then each such range is a part of its own. If a
-    range holds more than ``PART_TURNS`` turns because numbers repeat, its turns are
-    dealt over several copies of the range, so that no row grows without bound.
+    Turns go by number, then by role and text. A conversation of up to ``PART_TURNS`` turns is one
+    part. A longer one is cut into runs of so many turns, so that no row grows without bound: its
+    texts joined in the order of ``part`` are the whole dialogue. ``start`` is the place of a part's text in
+    it, and ``masks`` are places in the whole dialogue too. In long conversations, turns of the same number
+    and role go by the first ``ORDER_WIDTH`` characters of their texts.
 
     A null role is a participant without a name; a null text is an empty turn; turns without a number
     come first; turns without a conversation id form one conversation. Repeated rows are repeated turns.
     """
+    # Ids and speakers are wrapped, so that joins match nulls too.
     said = turns.select(
-        F.col(id_column).alias("id"), F.col(turn_column).alias("turn"), F.col(role_column).alias("role"),
-        _plain(F.col(text_column)).alias("text"),
-        F.coalesce(F.floor(F.col(turn_column) / PART_SPAN), F.lit(0)).cast("long").alias("part"),
+        F.struct(F.col(id_column).alias("value")).alias("id"), F.col(turn_column).alias("turn"),
+        F.col(role_column).alias("role"), _plain(F.col(text_column)).alias("text"),
         F.monotonically_increasing_id().alias("row"),
     )
-    counts = said.groupBy("id", "part").agg(F.count(F.lit(1)).alias("n"), F.collect_set(F.struct("role")).alias("roles"))
-    speakers = counts.groupBy("id").agg(F.array_distinct(F.flatten(F.collect_set("roles"))).alias("speakers"))
-
-    # Only ranges with repeated numbers can be larger than a part may be.
-    large = counts.where(F.col("n") > PART_TURNS).select(
-        F.struct("id").alias("_of"), F.col("part").alias("_part"), F.ceil(F.col("n") / PART_TURNS).alias("_copies")
-    )
-    dealt = said.join(large, F.struct("id").eqNullSafe(F.col("_of")) & (F.col("part") == F.col("_part")), "left")
-    salt = F.pmod(F.xxhash64("row"), F.coalesce("_copies", F.lit(1)))
-    grouped = dealt.withColumn("copy", salt).groupBy("id", "part", "copy").agg(
-        F.sort_array(F.collect_list(F.struct("turn", "role", "text"))).alias("turns")
+    counts = said.groupBy("id", F.struct("role").alias("speaker")).agg(F.count(F.lit(1)).alias("n"))
+    speakers = counts.select("id", "speaker")
+    long = counts.groupBy("id").agg(F.sum("n").alias("n")).where(F.col("n") > PART_TURNS).select("id")
+
+    ranked = _ranked(said.join(long, "id", "left_semi"))
+    none = F.lit(0).cast("long")
+    short = said.join(long, "id", "left_anti").select(
+        "id", none.alias("part"), none.alias("rank"), "turn", "role", "text"
     )
-    named = speakers.select(F.struct("id").alias("_of"), "speakers")
-    seen = grouped.join(named, F.struct("id").eqNullSafe(F.col("_of"))).select(
-        "id", "part", "copy", "turns", F.explode("speakers").alias("speaker")
+    grouped = short.unionByName(ranked).groupBy("id", "part").agg(
+        F.sort_array(F.collect_list(F.struct("rank", "turn", "role", "text"))).alias("turns")
     )
-    rendered = seen.withColumn("rendered", _rendered(F.col("turns"), F.col("speaker.role")))
+    whole = speakers.join(long, "id", "left_anti").select("id", none.alias("part"), "speaker", none.alias("start"))
+    seen = grouped.join(whole.unionByName(_part_starts(ranked, speakers)), ["id", "part"])
+    rendered = seen.withColumn("rendered", _rendered(F.col("turns"), F.col("speaker.role"), F.col("start")))
     return rendered.select(
-        F.col("id").alias(id_column), F.col("speaker.role").alias("speaker"), "part", "copy",
-        F.size("turns").alias("turns"), "rendered.text", "rendered.masks",
+        F.col("id.value").alias(id_column), F.col("speaker.role").alias("speaker"), "part",
+        F.size("turns").alias("turns"), "start", "rendered.text", "rendered.masks",
     )
 
 

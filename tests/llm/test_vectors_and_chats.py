@@ -48,3 +48,22 @@ def test_long_conversations_have_parts_of_bounded_size(spark):
     assert max(r.turns for r in found) <= 2 * perspectives.PART_TURNS
     assert sum(r.turns for r in found if r.speaker == "a") == 1200
     assert perspectives.rotate(rows.where("turn < 0")).count() == 0
+
+
+def test_parts_in_order_are_the_whole_dialogue(spark, monkeypatch):
+    # Made-up conversations: one with numbers in order, one whose numbers repeat, one without an id.
+    turns = [(1, i, ["ann", "bob lee", None][i % 3], f"say {i}") for i in range(70)]
+    turns += [(2, i // 9, "ab"[i % 2], f"{i:03}") for i in range(90)] + [(None, i, "eve", None) for i in range(30)]
+    rows = spark.createDataFrame(turns, "conv_id int, turn int, role string, text string").repartition(5)
+    order = ["conv_id", "speaker", "part"]
+    whole = perspectives.rotate(rows).orderBy(order).collect()
+    assert [r.part for r in whole] == [0] * 6
+    monkeypatch.setattr(perspectives, "PART_TURNS", 16)
+    parts = perspectives.rotate(rows).orderBy(order).collect()
+    assert max(r.turns for r in parts) == 16
+    for one in whole:
+        mine = [r for r in parts if (r.conv_id, r.speaker) == (one.conv_id, one.speaker)]
+        assert len(mine) == -(-one.turns // 16)
+        assert "".join(r.text for r in mine) == one.text
+        assert [m for r in mine for m in r.masks] == one.masks
+        assert all(one.text[r.start :].startswith(r.text) for r in mine)
