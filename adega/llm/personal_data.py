@@ -24,6 +24,8 @@ from adega.llm.columns import let, running_totals
 LEAST_SCORE = 0.6
 CONTEXT_SCORE = 0.3
 CONTEXT_WIDTH = 40
+# Earlier matches that can reach into a later one, at most: starts are five characters apart, matches under 50 long.
+OVERLAPS = 10
 
 
 def _digits(match: Column) -> Column:
@@ -62,8 +64,15 @@ class Kind:
     score: float
     context: str
     hint: str  # every match contains a match of this cheap pattern
+    overlapping: bool = False  # the pattern is empty and looks ahead at the match, its first group
 
 
+# Card numbers in the groups they are printed in, and the longest ones, which have a fifth group.
+CARD_GROUPS = (
+    "[0-9]{4}[ -](?:[0-9]{4}[ -][0-9]{4}[ -][0-9]{4}|[0-9]{6}[ -][0-9]{4,5}|[0-9]{5}[ -][0-9]{6})|[0-9]{6}[ -][0-9]{13}"
+)
+LONG_CARD_GROUPS = "[0-9]{4}(?:[ -][0-9]{4}){3}[ -][0-9]{3}"
+
 KINDS = [
     Kind(
         "email",
@@ -94,13 +103,26 @@ KINDS = [
         "secret", r"(?<![A-Za-z0-9])[0-9A-Fa-f]{32,}+(?![A-Za-z0-9])", lambda m: m.rlike("[0-9]") & m.rlike("[A-Fa-f]"),
         0.4, "token|secret|key|password", "[0-9A-Fa-f]{32}",
     ),
+    # After the bank accounts, whose groups of digits can look like a card's.
+    *[
+        Kind(
+            "card_number", f"(?<![0-9])(?=({groups})(?![0-9]))", _is_card, 0.6, "card|visa|pay|account",
+            "[0-9]{4}[ -][0-9]{4}", overlapping=True,
+        )
+        for groups in (LONG_CARD_GROUPS, CARD_GROUPS)
+    ],
 ]
 BASE_KINDS = [k.name for k in KINDS[:4]]
 
 
 def _matches(text: Column, kind: Kind, use: Callable[[Column, Column], Column], none: Column) -> Column:
-    """``use(gaps, hits)``: the texts between the kind's matches, and the matches; ``none`` without any."""
-    hits = F.regexp_extract_all(text, F.lit(kind.pattern), F.lit(0))
+    """``use(gaps, hits)``: the texts between the kind's matches, and the matches; ``none`` without any.
+
+    If matches may overlap, the gaps are the texts from one match's start to the next one's, and the first
+    has a blank before it, as an empty match at the very start would not split the text.
+    """
+    hits = F.regexp_extract_all(text, F.lit(kind.pattern), F.lit(int(kind.overlapping)))
+    text = F.concat(F.lit(" "), text) if kind.overlapping else text
     found = let(hits, lambda h: F.when(F.size(h) > 0, let(F.split(text, kind.pattern, -1), lambda g: use(g, h))))
     return F.coalesce(F.when(text.rlike(kind.hint), found), none)
 
@@ -123,9 +145,14 @@ _SPANS = "array<struct<start:bigint,rank:int,end:bigint,kind:string,score:double
 
 def _kind_spans(text: Column, rank: int, kind: Kind) -> Column:
     def spans(gaps: Column, hits: Column) -> Column:
-        sizes = F.zip_with(F.slice(gaps, 1, F.size(hits)), hits, lambda g, h: (F.length(g) + F.length(h)).cast("long"))
+        size = lambda g, h: (F.length(g) if kind.overlapping else F.length(g) + F.length(h)).cast("long")
+        sizes = F.zip_with(F.slice(gaps, 1, F.size(hits)), hits, size)
 
-        def placed(ends: Column) -> Column:
+        def placed(totals: Column) -> Column:
+            ends = F.zip_with(totals, hits, lambda t, h: t - 1 + F.length(h)) if kind.overlapping else totals
+            return let(ends, listed)
+
+        def listed(ends: Column) -> Column:
             each = F.transform(
                 hits,
                 lambda hit, i: F.when(
@@ -164,6 +191,24 @@ def find_spans(docs: DataFrame, text_column: str = "text", result: str = "spans"
     return docs.withColumn(result, let(F.struct(base.alias("base"), more.alias("more")), joined))
 
 
+def _mask_overlapping(kind: Kind, gaps: Column, hits: Column) -> Column:
+    """The text without any character of a confirmed match; matches that overlap share one label."""
+
+    def masked(starts: Column) -> Column:
+        ends = F.zip_with(hits, starts, lambda h, s: F.when(kind.check(h), s + F.length(h)).otherwise(F.lit(0)))
+        return let(ends, lambda e: F.concat(gaps[0], F.array_join(F.transform(hits, lambda h, i: shown(starts, e, i)), "")))
+
+    def shown(starts: Column, ends: Column, i: Column) -> Column:
+        first = F.greatest(i - OVERLAPS, F.lit(0))
+        earlier = F.coalesce(F.array_max(F.slice(ends, first + 1, i - first)), F.lit(0))
+        label = F.when((ends[i] > 0) & (earlier <= starts[i]), f"[{kind.name.upper()}]").otherwise("")
+        hidden = F.greatest(ends[i] - starts[i], earlier - starts[i], F.lit(0)).cast("int")
+        return F.concat(label, F.substring(gaps[i + 1], hidden + 1, F.length(gaps[i + 1])))
+
+    sizes = F.transform(F.slice(gaps, 1, F.size(hits)), lambda g: F.length(g).cast("long"))
+    return let(let(running_totals(sizes), masked), lambda t: F.substring(t, F.lit(2), F.length(t)))
+
+
 def redact(docs: DataFrame, text_column: str = "text") -> DataFrame:
     """Replace personal data in the texts by the name of its kind in brackets.
 
@@ -174,6 +219,8 @@ def redact(docs: DataFrame, text_column: str = "text") -> DataFrame:
     for kind in KINDS:
 
         def masked(gaps: Column, hits: Column, kind: Kind = kind) -> Column:
+            if kind.overlapping:
+                return _mask_overlapping(kind, gaps, hits)
             shown = F.transform(
                 hits, lambda h, i: F.when(_is_confirmed(kind, gaps, h, i), f"[{kind.name.upper()}]").otherwise(h)
             )

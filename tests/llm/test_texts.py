@@ -65,6 +65,22 @@ def test_context_and_checks_add_spans_and_redaction_masks_them(spark):
     assert (masked[2], masked[3]) == (None, "clean text")
 
 
+def found_and_masked(spark, texts: list[str]) -> list[tuple[set, str]]:
+    docs = documents(spark, texts)
+    spans = {r.doc_id: {(s.kind, texts[r.doc_id][s.start : s.end]) for s in r.spans} for r in personal_data.find_spans(docs).collect()}
+    return [(spans[r.doc_id], r.text) for r in personal_data.redact(docs).orderBy("doc_id").collect()]
+
+
+def test_grouped_cards_are_found_beside_other_numbers(spark):
+    # Card numbers made up for the test or published for testing.
+    card, short = "4111 1111 1111 1111", "3782-822463-10005"
+    texts = [f"{card} 12/26", f"é 2024 {card} 123", f"no 7 {short} 12", f"{card} {card}, 5", "1234 5678 9012 3456 78"]
+    found = found_and_masked(spark, texts)
+    assert [("card_number", short if i == 2 else card) in spans for i, (spans, _) in enumerate(found)] == [True] * 4 + [False]
+    assert found[0][1] == "[CARD_NUMBER] 12/26" and found[2][1] == "no 7 [CARD_NUMBER] 12"
+    assert not any("1111" in text for _, text in found[:4]) and found[4][1] == texts[4]
+
+
 def measures(text: str | None) -> tuple:
     words = re.findall(r"[^\x20\x09-\x0D]+", text or "")
     windows = [tuple(words[i : i + 5]) for i in range(len(words) - 4)]
