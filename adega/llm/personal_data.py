@@ -127,17 +127,34 @@ def _matches(text: Column, kind: Kind, use: Callable[[Column, Column], Column],
     return F.coalesce(F.when(text.rlike(kind.hint), found), none)
 
 
-def _score(kind: Kind, gaps: Column, i: Column) -> Column:
-    after = F.substring(F.get(gaps, i + 1), 1, CONTEXT_WIDTH)
-    near = F.lower(F.concat(F.right(F.get(gaps, i), F.lit(CONTEXT_WIDTH)), F.lit(" "), after))
-    return F.lit(kind.score) + F.when(near.rlike(kind.context), CONTEXT_SCORE).otherwise(0.0)
+def _in_context(kind: Kind, gaps: Column) -> Column:
+    """For each match, whether a word of the kind's context is near it or near another match of its list.
+
+    Matches with at most ``CONTEXT_WIDTH`` characters between them are a list: its heading counts for all.
+    """
+    count = F.size(gaps) - 1
+    is_far = F.transform(F.slice(gaps, 1, count), lambda g: (F.length(g) > CONTEXT_WIDTH).cast("long"))
+
+    def has_word(i: Column) -> Column:
+        after = F.substring(F.get(gaps, i + 1), 1, CONTEXT_WIDTH)
+        return F.lower(F.concat(F.right(F.get(gaps, i), F.lit(CONTEXT_WIDTH)), F.lit(" "), after)).rlike(kind.context)
+
+    def known(lists: Column) -> Column:
+        named = F.array_distinct(F.filter(lists, lambda _, i: has_word(i)))
+        return let(named, lambda n: F.transform(lists, lambda number: F.array_contains(n, number)))
+
+    return let(running_totals(is_far), known)
+
+
+def _score(kind: Kind, known: Column, i: Column) -> Column:
+    return F.lit(kind.score) + F.when(known[i], CONTEXT_SCORE).otherwise(0.0)
 
 
-def _is_confirmed(kind: Kind, gaps: Column, hit: Column, i: Column) -> Column:
+def _is_confirmed(kind: Kind, known: Column, hit: Column, i: Column) -> Column:
     confirmed = kind.check(hit)
     if kind.score >= LEAST_SCORE:
         return confirmed
-    return confirmed & (_score(kind, gaps, i) >= LEAST_SCORE)
+    return confirmed & (_score(kind, known, i) >= LEAST_SCORE)
 
 
 _SPANS = "array<struct<start:bigint,rank:int,end:bigint,kind:string,score:double>>"
@@ -150,16 +167,16 @@ def _kind_spans(text: Column, rank: int, kind: Kind) -> Column:
 
         def placed(totals: Column) -> Column:
             ends = F.zip_with(totals, hits, lambda t, h: t - 1 + F.length(h)) if kind.overlapping else totals
-            return let(ends, listed)
+            return let(ends, lambda e: let(_in_context(kind, gaps), lambda known: listed(e, known)))
 
-        def listed(ends: Column) -> Column:
+        def listed(ends: Column, known: Column) -> Column:
             each = F.transform(
                 hits,
                 lambda hit, i: F.when(
-                    _is_confirmed(kind, gaps, hit, i),
+                    _is_confirmed(kind, known, hit, i),
                     F.struct(
                         (ends[i] - F.length(hit)).alias("start"), F.lit(rank).alias("rank"), ends[i].alias("end"),
-                        F.lit(kind.name).alias("kind"), _score(kind, gaps, i).alias("score"),
+                        F.lit(kind.name).alias("kind"), _score(kind, known, i).alias("score"),
                     ),
                 ),
             )
@@ -221,11 +238,12 @@ def redact(docs: DataFrame, text_column: str = "text") -> DataFrame:
         def masked(gaps: Column, hits: Column, kind: Kind = kind) -> Column:
             if kind.overlapping:
                 return _mask_overlapping(kind, gaps, hits)
-            shown = F.transform(
-                hits, lambda h, i: F.when(_is_confirmed(kind, gaps, h, i), f"[{kind.name.upper()}]").otherwise(h)
+            label = f"[{kind.name.upper()}]"
+            shown = lambda known: F.transform(
+                hits, lambda h, i: F.when(_is_confirmed(kind, known, h, i), label).otherwise(h)
             )
-            pairs = F.zip_with(gaps, shown, lambda gap, hit: F.concat(gap, F.coalesce(hit, F.lit(""))))
-            return F.array_join(pairs, "")
+            pairs = lambda s: F.zip_with(gaps, s, lambda gap, hit: F.concat(gap, F.coalesce(hit, F.lit(""))))
+            return F.array_join(pairs(let(_in_context(kind, gaps), shown)), "")
 
         docs = docs.withColumn(text_column, _matches(text, kind, masked, text))
     return docs

@@ -81,6 +81,17 @@ def test_grouped_cards_are_found_beside_other_numbers(spark):
     assert not any("1111" in text for _, text in found[:4]) and found[4][1] == texts[4]
 
 
+def test_the_heading_of_a_list_counts_for_all_its_entries(spark):
+    # Numbers and secrets made up for the test.
+    numbers, keys = [f"{n}-45-6789" for n in range(123, 133)], [f"{n:x}" * 8 for n in range(0xABC1, 0xABC5)]
+    keys = [k + k for k in keys]
+    texts = ["ssn " + ", ".join(numbers), "\n".join(keys) + " are tokens", f"ssn {numbers[0]} {'far ' * 20}{numbers[1]}"]
+    found = found_and_masked(spark, texts)
+    assert found[0] == ({("social_security", n) for n in numbers}, "ssn " + ", ".join(["[SOCIAL_SECURITY]"] * 10))
+    assert found[1] == ({("secret", k) for k in keys}, "\n".join(["[SECRET]"] * 4) + " are tokens")
+    assert found[2][0] == {("social_security", numbers[0])}
+
+
 def measures(text: str | None) -> tuple:
     words = re.findall(r"[^\x20\x09-\x0D]+", text or "")
     windows = [tuple(words[i : i + 5]) for i in range(len(words) - 4)]
