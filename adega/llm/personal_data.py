@@ -73,6 +73,23 @@ CARD_GROUPS = (
 )
 LONG_CARD_GROUPS = "[0-9]{4}(?:[ -][0-9]{4}){3}[ -][0-9]{3}"
 
+# Countries by the length of their bank account numbers.
+ACCOUNT_LENGTHS = {
+    15: "NO", 16: "BE", 18: "DK|FI|FK|FO|GL|NL|SD", 19: "MK|SI", 20: "AT|BA|EE|KZ|LT|LU|MN|XK", 21: "CH|HR|LI|LV",
+    22: "BG|BH|CR|DE|GB|GE|IE|ME|RS|VA", 23: "AE|GI|IL|IQ|OM|SO|TL", 24: "AD|CZ|ES|MD|PK|RO|SA|SE|SK|TN|VG",
+    25: "LY|PT|ST", 26: "IS|TR", 27: "BI|DJ|FR|GR|IT|MC|MR|SM", 28: "AL|AZ|BY|CY|DO|GT|HN|HU|LB|NI|PL|SV",
+    29: "BR|EG|PS|QA|UA", 30: "JO|KW|MU|YE", 31: "MT|SC", 32: "LC", 33: "RU",
+}
+
+
+def _account_pattern() -> str:
+    """Account numbers as long as their country has them; any length where that doesn't fit."""
+    rest = lambda n: f"(?: ?[A-Z0-9]{{4}}){{{n // 4}}}" + (f" ?[A-Z0-9]{{{n % 4}}}" if n % 4 else "")
+    known = [f"(?:{names})[0-9]{{2}}{rest(length - 4)}" for length, names in ACCOUNT_LENGTHS.items()]
+    other = "[A-Z]{2}[0-9]{2}(?: ?[A-Z0-9]{4}){2,7}(?: ?[A-Z0-9]{1,3})?"
+    return rf"\b(?=[A-Z]{{2}}[0-9]{{2}})(?=((?:{'|'.join([*known, other])})\b))"
+
+
 KINDS = [
     Kind(
         "email",
@@ -92,8 +109,7 @@ KINDS = [
         _is_phone, 0.6, r"call|phone|mobile|\btel", r"\+[0-9]",
     ),
     Kind(
-        "iban", r"\b[A-Z]{2}[0-9]{2}(?: ?[A-Z0-9]{4}){2,7}(?: ?[A-Z0-9]{1,3})?\b", _is_account, 0.6,
-        "iban|bank|account", "[A-Z]{2}[0-9]{2}",
+        "iban", _account_pattern(), _is_account, 0.6, "iban|bank|account", "[A-Z]{2}[0-9]{2}", overlapping=True,
     ),
     Kind(
         "social_security", r"(?<![0-9-])[0-9]{3}-[0-9]{2}-[0-9]{4}(?![0-9-])", lambda m: ~m.rlike("^(?:000|666|9)"),

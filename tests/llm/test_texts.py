@@ -92,6 +92,15 @@ def test_the_heading_of_a_list_counts_for_all_its_entries(spark):
     assert found[2][0] == {("social_security", numbers[0])}
 
 
+def test_bank_accounts_end_where_their_country_ends_them(spark):
+    # Account numbers published as examples.
+    account = "BE68 5390 0754 7034"
+    texts = [f"{account} BIC: x", f"{account} {account} BANK", f"REF AB12 {account} 2024", "DE89370400440532013000 EUR"]
+    found = found_and_masked(spark, texts)
+    assert [{text for kind, text in spans if kind == "iban"} for spans, _ in found] == [{account}] * 3 + [{texts[3][:-4]}]
+    assert [text for _, text in found] == ["[IBAN] BIC: x", "[IBAN] [IBAN] BANK", "REF AB12 [IBAN] 2024", "[IBAN] EUR"]
+
+
 def measures(text: str | None) -> tuple:
     words = re.findall(r"[^\x20\x09-\x0D]+", text or "")
     windows = [tuple(words[i : i + 5]) for i in range(len(words) - 4)]
