@@ -203,12 +203,13 @@ def held_out(id_column: str) -> Column:
 def with_known_language(docs: DataFrame, id_column: str = "doc_id") -> DataFrame:
     """The rows of ``docs`` whose text has a recognisable language, with their columns as they were.
 
-    Texts without a letter go. The model is fitted on the rows' own labels.
+    Null texts and texts without a letter go. The model is fitted on the rows' own labels; if they are
+    too few to fit one, every text with a letter stays.
     """
     model = fit(docs.where(~F.coalesce(held_out(id_column), F.lit(True))), id_column)
-    packed = docs.select(F.struct("*").alias("row"), "text")
     if model is None:
-        return docs
+        return docs.where(F.col("text").rlike(r"\p{L}"))
+    packed = docs.select(F.struct("*").alias("row"), "text")
     return identify(packed, model).where(F.col("lang_pred") != UNKNOWN).select("row.*")
 
 

@@ -181,3 +181,9 @@ def test_language_without_labels(spark):
     docs = documents(spark, ["one text", None]).withColumn("lang", F.lit(None).cast("string"))
     assert language.fit(docs) is None
     assert {r.lang_pred for r in language.identify(docs.select("doc_id", "text"), None).collect()} == {"und"}
+
+
+def test_texts_without_a_letter_go_without_labels_too(spark):
+    docs = documents(spark, [None, "", "12 !?", "é", "two words"]).withColumn("lang", F.lit(None).cast("string"))
+    left = language.with_known_language(docs)
+    assert sorted(r.text for r in left.collect()) == ["two words", "é"] and left.columns == docs.columns
