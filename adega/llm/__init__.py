@@ -14,6 +14,9 @@ that applies it to the stored table and returns a digest of the result.
 * ``pieces`` - SentencePiece ids of giant texts, computed chunk by chunk.
 * ``language`` - language of a text, by family and then by language.
 * ``perspectives`` - chat transcripts seen from every participant.
+* ``manifest`` - Merkle root of a dataset, with a proof for every row.
+* ``mixing`` - training order of sources mixed to target weights.
+* ``clusters`` - exact centroid clustering of vectors.
 
 Functions that run inside tasks import this package, so executors need it on
 their Python path. Tokenizer files are read by path on the executors.
