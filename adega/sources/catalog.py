@@ -30,6 +30,9 @@ LAYER_COMMENTS = {
 
 TABLE_FORMAT = "parquet"
 
+# A table stored in parts (see ``sources.parts``) is a view over one whose name ends like this.
+PARTS_SUFFIX = "__parts"
+
 
 @dataclasses.dataclass(frozen=True)
 class Lakehouse:
@@ -169,6 +172,9 @@ def table_exists(spark: SparkSession, name: str) -> bool:
 
 
 def drop_table(spark: SparkSession, name: str) -> None:
+    if table_exists(spark, name) and spark.catalog.getTable(name).tableType == "VIEW":
+        spark.sql(f"DROP VIEW {name}")
+        name += PARTS_SUFFIX
     spark.sql(f"DROP TABLE IF EXISTS {name}")
 
 
@@ -236,7 +242,7 @@ def replace_table(
 def show_tables(spark: SparkSession, lake: Lakehouse, layer: str) -> DataFrame:
     """Permanent tables of one layer (temporary views excluded)."""
     ns = lake.namespaces[layer]
-    listed = spark.sql(f"SHOW TABLES IN {ns}").where(~F.col("isTemporary"))
+    listed = spark.sql(f"SHOW TABLES IN {ns}").where(~F.col("isTemporary") & ~F.endswith("tableName", F.lit(PARTS_SUFFIX)))
     return listed.select(F.lit(layer).alias("layer"), F.col("tableName").alias("table_name"))
 
 
