@@ -27,6 +27,7 @@ def _sort_columns(order: Sequence[Column | str]) -> list[Column]:
     return [F.col(c).asc_nulls_first() if isinstance(c, str) else c for c in order]
 
 
+UNKNOWN_SIZE = 1 << 62
 _UNITS = {"": 1, "k": 1 << 10, "m": 1 << 20, "g": 1 << 30, "t": 1 << 40, "p": 1 << 50}
 
 
@@ -53,7 +54,9 @@ def range_count(df: DataFrame) -> int:
     for i in range(leaves.size()):
         leaf = leaves.apply(i)
         if leaf.getClass().getSimpleName() == "LogicalRelation":
-            total += int(str(leaf.stats().sizeInBytes()))
+            size = int(str(leaf.stats().sizeInBytes()))
+            # Spark gives the largest long for a partitioned table whose size it doesn't know.
+            total += size if size < UNKNOWN_SIZE else 0
     return max(configured, -(-total // split))
 
 

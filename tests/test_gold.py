@@ -11,7 +11,7 @@ from adega.operators.merge import MergeConflictError, merge_upsert
 from adega.plans import gold
 from adega.operators import star as _star
 from adega.plans.gold_model import COMPLETED_SALES_FACT_SQL
-from adega.sources import catalog, tables
+from adega.sources import catalog, parts, tables
 from tests.helpers import assert_matches_sql, assert_same_rows, duck, rows_of
 
 
@@ -277,11 +277,34 @@ def test_fact_description_in_declared_order(spark, built):
 def test_bucketed_dimensions_have_one_file_per_bucket(spark, built):
     lake, _ = built
     buckets = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    for t in (gold.DIM_CUSTOMER, gold.DIM_SALE_PRODUCT):
+    for t in (gold.DIM_CUSTOMER, parts.parts_table(gold.DIM_SALE_PRODUCT)):
         files = spark.table(lake.table("gold", t)).select("_metadata.file_path").distinct().count()
         assert 1 <= files <= buckets, (t, files)
 
 
+def test_one_day_load_equals_a_rebuild_and_leaves_other_parts_alone(spark, tmp_path, monkeypatch, sf001):
+    monkeypatch.setattr(gold, "KEYS_PER_PART", 500)
+    sales = tables.wine_sales(spark, sf001)
+    last = F.col("extracted_at") >= F.lit(sales.agg(F.max("extracted_at")).first()[0]).cast("date")
+    lake = catalog.isolated_lakehouse(f"{tmp_path}/lake")
+    catalog.create_layers(spark, lake)
+    gold.build_gold(spark, lake, sales.where(~last))
+    names = [lake.table("gold", t) for t in (gold.FACT, gold.DIM_SALE_PRODUCT)]
+    files = lambda: [{(r.part, r.file, r.written_at) for r in parts.part_files(spark, name).collect()} for name in names]
+    before = files()
+    gold.load_increment(spark, lake, sales, sales.where(last))
+    for old, new in zip(before, files()):
+        assert old & new and new - old
+        # A part is either untouched or replaced as a whole.
+        assert not {f[0] for f in old & new} & {f[0] for f in old ^ new}
+    assert_matches_sql(spark.table(names[0]), sf001, COMPLETED_SALES_FACT_SQL)
+    assert_matches_sql(spark.table(lake.table("gold", gold.DAILY_SALES)), sf001, gold.DAILY_SALES_SUMMARY_SQL)
+    assert_matches_sql(spark.table(lake.table("gold", gold.DIM_CUSTOMER)), sf001, gold.DIM_CUSTOMER_LOAD_SQL)
+    assert_same_rows(
+        rows_of(spark.table(names[1]).drop("product_key")), rows_of(_star.sale_product_members(sales))
+    )
+
+
 @pytest.mark.parametrize("folder", ["sf0.01", "odd"])
 def test_daily_dimension_loads_equal_one_load(spark, scratch, data_root, folder):
     path = f"{data_root}/{folder}"
