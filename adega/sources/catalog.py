@@ -32,6 +32,8 @@ TABLE_FORMAT = "parquet"
 
 # A table stored in parts (see ``sources.parts``) is a view over one whose name ends like this.
 PARTS_SUFFIX = "__parts"
+# The table that remembers the greatest key of a dimension (see ``sources.dimensions``).
+MARK_SUFFIX = "__greatest_key"
 
 
 @dataclasses.dataclass(frozen=True)
@@ -242,7 +244,8 @@ def replace_table(
 def show_tables(spark: SparkSession, lake: Lakehouse, layer: str) -> DataFrame:
     """Permanent tables of one layer (temporary views excluded)."""
     ns = lake.namespaces[layer]
-    listed = spark.sql(f"SHOW TABLES IN {ns}").where(~F.col("isTemporary") & ~F.endswith("tableName", F.lit(PARTS_SUFFIX)))
+    internal = F.col("tableName").rlike(f"({PARTS_SUFFIX}|{MARK_SUFFIX})$")
+    listed = spark.sql(f"SHOW TABLES IN {ns}").where(~F.col("isTemporary") & ~internal)
     return listed.select(F.lit(layer).alias("layer"), F.col("tableName").alias("table_name"))
 
 
