@@ -19,15 +19,23 @@ from pyspark.sql import DataFrame, SparkSession
 
 from adega.plans import (
     approx,
+    corrections,
     customers,
     dashboard,
+    enrichment,
     gold,
     gold_model,
     insights,
     layers,
     models,
+    orders,
+    people,
+    prices,
     quality,
+    recommendations,
+    restatements,
     sales_reports,
+    sharing,
     synthetic,
 )
 from adega.session import local_session
@@ -40,7 +48,8 @@ def jobs() -> dict[str, Job]:
     """Every job that runs from a folder of tables, by name."""
     found: dict[str, Job] = {}
     for module in (dashboard, gold_model, sales_reports, quality, approx, customers, gold, layers, insights,
-                   models, synthetic, streams):
+                   models, synthetic, streams, people, prices, enrichment, orders, recommendations, restatements,
+                   sharing, corrections):
         for attr in dir(module):
             if attr.startswith("run_"):
                 found.setdefault(attr[len("run_"):], getattr(module, attr))

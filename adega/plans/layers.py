@@ -57,10 +57,15 @@ def landing_folder(table_name: str) -> str:
 def source_tables(sales: DataFrame, column: str = "source_table") -> dict[str, DataFrame]:
     """Split an extract that carries its source table in ``column``.
 
-    Only the distinct table names (a handful) reach the driver.
+    The extract is read once and stored with a folder per table, so that reading one table doesn't
+    scan the others. Only the table names (a handful) reach the driver.
     """
-    names = [r[0] for r in sales.select(column).distinct().orderBy(column).collect()]
-    return {name: sales.where(F.col(column) == F.lit(name)) for name in names}
+    spark = sales.sparkSession
+    path = work_path(spark, "source_tables")
+    sales.withColumn("_table", F.col(column)).write.partitionBy("_table").parquet(path)
+    stored = spark.read.schema(f"{sales._jdf.schema().toDDL()}, _table STRING").parquet(path)
+    names = [r[0] for r in stored.select("_table").distinct().orderBy("_table").collect()]
+    return {name: stored.where(F.col("_table") == F.lit(name)).drop("_table") for name in names}
 
 
 def land_tables(
@@ -206,9 +211,13 @@ def promote_silver(
         lambda n: promote_table(spark, lake.table("bronze", n), lake.table("silver", n), bronze_table=n, run_time=run_time),
         parallelism,
     )
-    out = layer_union(spark, lake, "silver", names, "_t").drop("_t")
-    rest = [c for c in out.columns if c not in ("BRONZE_TABLE", "SILVER_LOADED_AT")]
-    return out.select("BRONZE_TABLE", *rest, "SILVER_LOADED_AT")
+    return lineage_outside(layer_union(spark, lake, "silver", names, "_t").drop("_t"))
+
+
+def lineage_outside(silver: DataFrame) -> DataFrame:
+    """Silver rows with the bronze table as first column and the load time as last."""
+    rest = [c for c in silver.columns if c not in ("BRONZE_TABLE", "SILVER_LOADED_AT")]
+    return silver.select("BRONZE_TABLE", *rest, "SILVER_LOADED_AT")
 
 
 def bronze_tables(spark: SparkSession, lake: Lakehouse) -> list[str]:
@@ -394,6 +403,13 @@ def _combined(spark: SparkSession, folder: str) -> tuple[Lakehouse, DataFrame]:
     return lake, sales
 
 
+def loaded_lakehouse(spark: SparkSession, folder: str) -> Lakehouse:
+    """A fresh lakehouse with the sales in ``folder`` taken through all layers."""
+    lake, _ = _combined(spark, folder)
+    build_gold_from_silver(spark, lake)
+    return lake
+
+
 def run_land_source_tables(spark: SparkSession, folder: str) -> DataFrame:
     """Lands each source table of the sales extract in its own CSV folder."""
     lake = _lake(spark)
@@ -431,10 +447,9 @@ def run_promote_silver(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def run_combine_silver(spark: SparkSession, folder: str) -> DataFrame:
+    """The stored union of all silver tables, with every column."""
     lake, _ = _combined(spark, folder)
-    return spark.table(lake.table("silver", COMBINED_TABLE)).select(
-        "SALE_ID", "SALE_DATE", "CUSTOMER_ID", "PRICE", "QUANTITY", "STATUS", "SOURCE_TABLE", "BRONZE_TABLE"
-    )
+    return lineage_outside(spark.table(lake.table("silver", COMBINED_TABLE)))
 
 
 def run_typed_sales(spark: SparkSession, folder: str) -> DataFrame:

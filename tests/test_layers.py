@@ -241,3 +241,16 @@ def test_lock_is_renewed_while_held(spark, scratch):
         time.sleep(2.5)
         assert not catalog.acquire_lock(spark, path, stale_after_seconds=1.0)
     assert not catalog.path_exists(spark, path)
+
+
+def test_combined_silver_has_every_column(chain):
+    lake, sales, *_, combined = chain
+    found = layers.lineage_outside(combined)
+    assert found.columns == ["BRONZE_TABLE", *[c.upper() for c in SALE_COLUMNS], "SILVER_LOADED_AT"]
+    assert {r[0] for r in found.select("BRONZE_TABLE").distinct().collect()} == {
+        layers.landing_folder(r[0]) for r in sales.select("source_table").distinct().collect()
+    }
+    texts = [c for c in SALE_COLUMNS if c not in ("sale_date", "extracted_at", "quantity", "abv")]
+    plain = sales.select(*texts, F.date_format("sale_date", "yyyy-MM-dd"), F.col("quantity").cast("string"))
+    same = found.select(*[c.upper() for c in texts], "SALE_DATE", "QUANTITY")
+    assert_same_rows(rows_of(same), rows_of(plain))
