@@ -8,11 +8,14 @@ scores of paths combine by maximum and sum.
 That makes giant texts parallel. A text is cut into chunks at any characters.
 For each chunk alone, a scan from left to right finds which states at its start lead to which
 states at its end, a state being the last token that ends at or before the
-border. These transfer matrices are sparse and combine associatively. They fix
-the true state at every border, and then each chunk finds its tokens alone.
+border. These transfer matrices are sparse and combine associatively. Neighbouring ones are combined
+in groups, and the results again, until one is left for the text. Then the true states at the borders are
+handed down the same levels, and each chunk finds its tokens alone. No task holds
+all matrices of a text.
 
 A word is never merged with the word before. So within a chunk only the two
 words at its borders need the scan of all states; other words are looked up.
+Texts that fit into one chunk are encoded by the sentencepiece library itself.
 """
 
 from __future__ import annotations
@@ -34,6 +37,8 @@ SPACE = "▁"
 CHUNK = 1 << 16
 # No piece of a model may have more characters than this.
 LONGEST_PIECE = 64
+# Matrices that are combined in one step.
+GROUP = 64
 
 _WORD = re.compile(rf"{SPACE}*[^{SPACE}]+|{SPACE}+$")
 
@@ -48,13 +53,15 @@ class Pieces:
     def __init__(self, path: str, memory: int = 250_000) -> None:
         import sentencepiece
 
-        model = sentencepiece.SentencePieceProcessor(model_file=path)
+        model = self._model = sentencepiece.SentencePieceProcessor(model_file=path)
         kept = [i for i in range(len(model)) if not (model.is_control(i) or model.is_unknown(i) or model.is_byte(i))]
         self.ids = {model.id_to_piece(i): i for i in kept}
         self.bytes = [model.piece_to_id(f"<0x{b:02X}>") for b in range(256)]
         scores = {piece: -model.get_score(i) for piece, i in self.ids.items()}
         self._merges = Merges(lambda a, b: scores.get(a + b, NEVER))
         self.longest = max(map(len, self.ids))
+        if self.longest > LONGEST_PIECE:
+            raise ValueError(f"{path} has a piece of {self.longest} characters; {LONGEST_PIECE} are allowed")
         self._texts = {i: piece.replace(SPACE, " ").encode() for piece, i in self.ids.items()}
         self._texts.update({i: bytes([b]) for b, i in enumerate(self.bytes)})
         self._memory = memory
@@ -139,11 +146,10 @@ class Pieces:
             known = self._known[word] = self._to_bytes(tokens), tokens[-1]
         return known
 
-    def encode(self, text: str | None) -> bytes:
-        """Ids of a whole text as little-endian unsigned 32-bit integers; null counts as empty."""
-        if not text:
-            return b""
-        return b"".join([self.word(w)[0] for w in _WORD.findall(SPACE + text.replace(" ", SPACE))])
+    def encode(self, texts: list[str | None]) -> list[bytes]:
+        """Ids of whole texts as little-endian unsigned 32-bit integers; null counts as empty."""
+        found = self._model.encode([text or "" for text in texts], num_threads=1)
+        return [np.array(ids, dtype="<u4").tobytes() for ids in found]
 
     def breaks(self, text: str, border: int) -> tuple[int, int]:
         """First and last word start after ``border``; both the text's length if there is none."""
@@ -200,27 +206,66 @@ def _pieces(path: str) -> Pieces:
 
 
 _LINK = "source_back long, source string, target_back long, target string"
+_LINKS = f"row long, chunk long, links array<struct<{_LINK.replace(' long', ':long').replace(' string', ':string')}>>"
+_ENDS = ["source_back", "source", "target_back", "target"]
+
+
+def _matrices(chunks: pd.DataFrame) -> list[list[tuple[State, State]]]:
+    """The transfer matrices of neighbouring chunks in order, as pairs of states."""
+    links = chunks.sort_values("chunk")["links"]
+    return [[((x["source_back"], x["source"]), (x["target_back"], x["target"])) for x in matrix] for matrix in links]
+
+
+def _combine(key: tuple, chunks: pd.DataFrame) -> pd.DataFrame:
+    """One transfer matrix for neighbouring chunks: which state at their start leads to which at their end."""
+    first, *others = _matrices(chunks)
+    reach: dict[State, set[State]] = {}
+    for source, target in first:
+        reach.setdefault(source, set()).add(target)
+    for matrix in others:
+        onward: dict[State, set[State]] = {}
+        for source, target in matrix:
+            onward.setdefault(source, set()).add(target)
+        reach = {source: set().union(*[onward.get(t, ()) for t in ends]) for source, ends in reach.items()}
+    links = [dict(zip(_ENDS, (*source, *target), strict=True)) for source, ends in reach.items() for target in ends]
+    return pd.DataFrame({"row": [key[0]], "chunk": [key[1]], "links": [links]})
 
 
 def _resolve(key: tuple, chunks: pd.DataFrame) -> pd.DataFrame:
-    """The one path through a text's transfer matrices: the state at every border.
+    """The states at the borders between neighbouring chunks, whose first and last state are known.
 
     From the start the reachable states are carried over the chunks; from the
-    end, where a token must end, the path is followed back.
+    end the one path is followed back.
     """
     chunks = chunks.sort_values("chunk")
-    matrices = [
-        [((x["source_back"], x["source"]), (x["target_back"], x["target"])) for x in links] for links in chunks["links"]
-    ]
-    reachable = [{START}]
+    matrices = _matrices(chunks)
+    known = chunks.iloc[0]
+    reachable = [{(known["source_back"], known["source"])}]
     for matrix in matrices:
         reachable.append({target for source, target in matrix if source in reachable[-1]})
-    states = [next(state for state in reachable[-1] if state[0] == 0)]
+    states = [(known["target_back"], known["target"])]
     for matrix, allowed in zip(reversed(matrices), reversed(reachable[:-1]), strict=True):
         states.append(next(source for source, target in matrix if target == states[-1] and source in allowed))
     states.reverse()
-    rows = [(*key, chunk, *a, *b) for chunk, a, b in zip(chunks["chunk"], states, states[1:], strict=False)]
-    return pd.DataFrame(rows, columns=["row", "chunk", "source_back", "source", "target_back", "target"])
+    rows = [(key[0], chunk, *a, *b) for chunk, a, b in zip(chunks["chunk"], states, states[1:], strict=False)]
+    return pd.DataFrame(rows, columns=["row", "chunk", *_ENDS])
+
+
+def border_states(matrices: DataFrame, last: int) -> DataFrame:
+    """The states at both ends of every chunk, from the transfer matrices of texts with chunks up to number ``last``."""
+    group = F.floor(F.col("chunk") / GROUP)
+    levels = [tables.stored(matrices, "transfers")]
+    while last:
+        last //= GROUP
+        combined = levels[-1].groupBy("row", group.alias("group")).applyInPandas(_combine, _LINKS)
+        levels.append(tables.stored(combined, "transfers"))
+    # A text begins without a token before it, and a token ends where it does.
+    whole = F.filter("links", lambda x: (x["source_back"] == 0) & (x["source"] == "") & (x["target_back"] == 0))[0]
+    states = levels.pop().select("row", "chunk", whole.alias("ends")).select("row", "chunk", "ends.*")
+    for level in reversed(levels):
+        members = level.withColumn("group", group).join(states.withColumnRenamed("chunk", "group"), ["row", "group"])
+        states = members.groupBy("row", "group").applyInPandas(_resolve, f"row long, chunk long, {_LINK}")
+    return states
 
 
 def encode_texts(
@@ -241,7 +286,7 @@ def encode_texts(
         for batch in batches:
             for start in range(0, batch.num_rows, 512):
                 ids, texts = batch.slice(start, 512).columns
-                tokens = pa.array([pieces.encode(text) for text in texts.to_pylist()], pa.binary())
+                tokens = pa.array(pieces.encode(texts.to_pylist()), pa.binary())
                 chunks = pa.array(np.zeros(len(tokens), dtype=np.int64))
                 yield pa.RecordBatch.from_arrays([ids, chunks, tokens], ["id", "chunk", "tokens"])
 
@@ -270,16 +315,15 @@ def encode_texts(
         pieces = _pieces(model)
         for batch in batches:
             for row, number, at, text in zip(*[c.to_pylist() for c in batch.columns], strict=True):
-                names = ["source_back", "source", "target_back", "target"]
-                links = [dict(zip(names, (*a, *b), strict=True)) for a, b in pieces.transfer(text, at)]
+                links = [dict(zip(_ENDS, (*a, *b), strict=True)) for a, b in pieces.transfer(text, at)]
                 yield pa.RecordBatch.from_pylist([{"row": row, "chunk": number, "links": links}], links_type)
 
     one = pa.struct([("source_back", pa.int64()), ("source", pa.string()), ("target_back", pa.int64()), ("target", pa.string())])
     links_type = pa.schema([("row", pa.int64()), ("chunk", pa.int64()), ("links", pa.list_(one))])
-    matrices = slices.select("row", "chunk", "border", "text").mapInArrow(
-        transferred, f"row long, chunk long, links array<struct<{_LINK.replace(' long', ':long').replace(' string', ':string')}>>"
-    )
-    states = matrices.groupBy("row").applyInPandas(_resolve, f"row long, chunk long, {_LINK}")
+    last = slices.agg(F.max("chunk")).first()[0]
+    if last is None:
+        return short.withColumnRenamed("id", id_column)
+    states = border_states(slices.select("row", "chunk", "border", "text").mapInArrow(transferred, _LINKS), last)
 
     def between(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         pieces = _pieces(model)
