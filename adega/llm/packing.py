@@ -31,6 +31,8 @@ from adega.llm.token_tables import ID_BYTES, token_table
 LENGTH = 2048
 # A pattern may leave this share of its sequence empty.
 SLACK = 0.008
+# Worth of a piece as long as a sequence above that of its length in small pieces, when leftovers are packed.
+LARGE_FIRST = 0.002
 
 
 def length_classes(length: int) -> np.ndarray:
@@ -46,27 +48,25 @@ def length_classes(length: int) -> np.ndarray:
 
 def _best_patterns(prices: np.ndarray, sizes: np.ndarray, length: int, most: int = 24) -> np.ndarray:
     """Patterns of highest total price that fit the length, each with another first piece."""
+    # Best total price for every room: each size in turn joins any number of times.
     value = np.zeros(length + 1)
-    choice = np.full(length + 1, -1)
-    for room in range(1, length + 1):
-        fitting = np.searchsorted(sizes, room, "right")
-        value[room] = value[room - 1]
-        if fitting:
-            worth = prices[:fitting] + value[room - sizes[:fitting]]
-            at = int(worth.argmax())
-            if worth[at] > value[room]:
-                value[room], choice[room] = worth[at], at
+    for size, price in zip(sizes.tolist(), prices.tolist(), strict=True):
+        if price > 0:
+            rows = -(-(length + 1) // size)
+            table = np.concatenate([value, np.full(rows * size - length - 1, -np.inf)]).reshape(rows, size)
+            spent = price * np.arange(rows)[:, None]
+            value = (np.maximum.accumulate(table - spent, axis=0) + spent).ravel()[: length + 1]
     first = np.argsort(-(prices + value[length - sizes]))[:most]
     patterns = np.zeros((len(first), len(sizes)))
     for pattern, piece in zip(patterns, first, strict=True):
-        pattern[piece] = 1
-        room = length - sizes[piece]
-        while room > 0:
-            if choice[room] >= 0:
-                pattern[choice[room]] += 1
-                room -= sizes[choice[room]]
-            else:
-                room -= 1
+        room = length
+        while True:
+            pattern[piece] += 1
+            room -= sizes[piece]
+            fitting = np.searchsorted(sizes, room, "right")
+            if value[room] <= 1e-12 or not fitting:
+                break
+            piece = int((prices[:fitting] + value[room - sizes[:fitting]]).argmax())
     return patterns
 
 
@@ -154,15 +154,13 @@ def plan(histogram: dict[int, int], length: int = LENGTH) -> Plan:
     begins = ends - counts
 
     dealt = np.zeros(len(used), dtype=np.int64)
-    for at in np.argsort(-amounts, kind="stable"):
-        pattern = patterns[at].astype(np.int64)
-        if pattern @ sizes < length * (1 - SLACK):
-            continue
+
+    def use(pattern: np.ndarray, most: float) -> bool:
+        """Fill up to ``most`` sequences by a pattern, as far as its classes still have documents."""
         pieces = np.flatnonzero(pattern)
-        possible = ((wanted - dealt)[pieces] // pattern[pieces]).min()
-        times = int(min(np.ceil(amounts[at] - 1e-6), possible))
-        if times <= 0:
-            continue
+        times = int(min(most, ((wanted - dealt)[pieces] // pattern[pieces]).min())) if len(pieces) else 0
+        if times <= 0 or pattern @ sizes < length * (1 - SLACK):
+            return False
         place = 0
         for piece in pieces:
             low, high = int(dealt[piece]), int(dealt[piece] + times * pattern[piece])
@@ -172,6 +170,15 @@ def plan(histogram: dict[int, int], length: int = LENGTH) -> Plan:
             dealt[piece] = high
             place += int(pattern[piece])
         result.sequences += times
+        return True
+
+    for at in np.argsort(-amounts, kind="stable"):
+        use(patterns[at].astype(np.int64), np.ceil(amounts[at] - 1e-6))
+    # What rounding leaves is priced again by length, larger pieces first, as long as that fills sequences.
+    while (left := wanted - dealt).any():
+        prices = np.where(left > 0, sizes / length * (1 + LARGE_FIRST * sizes / length), 0.0)
+        if not sum(use(pattern.astype(np.int64), np.inf) for pattern in _best_patterns(prices, sizes, length, len(sizes))):
+            break
     offset = 0
     for i, size in enumerate(lengths):
         low = max(0, int(dealt[classes[i]] - begins[i]))
@@ -251,12 +258,13 @@ def pack(
     short = matched.unionByName(rest).join(ends, ["part", "row"])
     short = short.withColumn("tokens", cut(F.col("start") - F.col("cut_at"), F.col("length")))
 
-    # Whole sequences of long documents; their numbers follow from the document's place in the table.
+    # Whole sequences of long documents. A document's first one is numbered by the tokens before it in its part, in
+    # sequences, so that documents of a part never share a number; the part makes up the higher bits.
     blocks = F.transform(
         F.sequence(F.lit(0).cast("long"), whole - 1),
         lambda i: F.struct((i * length).alias("start"), i.alias("number"), cut(i * length, F.lit(length)).alias("tokens")),
     )
-    number = F.shiftleft(F.col("part") + 1, 44) + F.shiftleft("row", 22)
+    number = F.shiftleft(F.col("part") + 1, 44) + F.floor(F.col("before") / length)
     long = tokens.where(size >= length).select("id", size.alias("doc_tokens"), number.alias("first"), F.explode(blocks).alias("b"))
     full = long.select(
         "id", "b.start", F.lit(length).cast("long").alias("length"), "doc_tokens",

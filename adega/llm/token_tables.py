@@ -17,27 +17,33 @@ ID_BYTES = 4
 
 
 def token_table(docs: DataFrame, tokenizer: str, end_id: int, id_column: str, text_column: str) -> DataFrame:
-    """Encode every text once and store the ids: ``id``, ``part``, ``row``, ``tokens``.
+    """Encode every text once and store the ids: ``id``, ``part``, ``row``, ``before``, ``tokens``.
 
     ``tokens`` holds little-endian unsigned 32-bit integers, ``end_id`` last; a
     null text counts as empty. ``part`` and ``row`` number the rows without gaps in each part, so
-    repeated and null ids stay apart.
+    repeated and null ids stay apart. ``before`` is the number of tokens of the part's earlier rows.
     """
     end = np.array([end_id], dtype="<u4").tobytes()
 
     def encoded(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder, row = word_encoder(tokenizer), 0
+        encoder, row, before = word_encoder(tokenizer), 0, 0
         part = TaskContext.get().partitionId()
         for whole in batches:
             for start in range(0, whole.num_rows, 512):
                 batch = whole.slice(start, 512)
                 tokens = [encoder.encode(text) + end for text in batch.column(1).to_pylist()]
                 size = batch.num_rows
+                ends = before + np.cumsum([len(t) // ID_BYTES for t in tokens])
+                starts = np.concatenate([[before], ends[:-1]]).astype(np.int64)
                 yield pa.RecordBatch.from_arrays(
-                    [batch.column(0), pa.array([part] * size), pa.array(range(row, row + size)), pa.array(tokens, pa.binary())],
-                    ["id", "part", "row", "tokens"],
+                    [
+                        batch.column(0), pa.array([part] * size), pa.array(range(row, row + size)), pa.array(starts),
+                        pa.array(tokens, pa.binary()),
+                    ],
+                    ["id", "part", "row", "before", "tokens"],
                 )
-                row += size
+                row, before = row + size, int(ends[-1])
 
-    schema = docs.select(F.col(id_column).alias("id")).schema.add("part", "long").add("row", "long").add("tokens", "binary")
+    schema = docs.select(F.col(id_column).alias("id")).schema
+    schema = schema.add("part", "long").add("row", "long").add("before", "long").add("tokens", "binary")
     return tables.stored(docs.select(F.col(id_column).alias("id"), text_column).mapInArrow(encoded, schema), "tokens")
