@@ -12,7 +12,7 @@ of labelled texts, whose counts (not texts) come to one place.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Collection, Iterator
 from dataclasses import dataclass
 from itertools import combinations
 
@@ -27,6 +27,8 @@ from adega.llm import tables
 UNKNOWN = "und"
 COLUMNS = 4096
 SAMPLE = 400
+# Texts whose language is predicted with a lower score have no recognisable one.
+LEAST_SCORE = 0.5
 
 # Language families by ISO 639-1 code; a code not listed is a family of its own.
 FAMILIES = {
@@ -200,17 +202,23 @@ def held_out(id_column: str) -> Column:
     return F.crc32(F.col(id_column).cast("string").cast("binary")) % 5 == 0
 
 
-def with_known_language(docs: DataFrame, id_column: str = "doc_id") -> DataFrame:
+def with_known_language(
+    docs: DataFrame, id_column: str = "doc_id", languages: Collection[str] | None = None, least: float = LEAST_SCORE
+) -> DataFrame:
     """The rows of ``docs`` whose text has a recognisable language, with their columns as they were.
 
-    Null texts and texts without a letter go. The model is fitted on the rows' own labels; if they are
+    A text goes if it is null, has no letter, or its language is predicted with a score below ``least``: noise, and texts too
+    short to tell. With ``languages``, texts in others go as well. The model is fitted on the rows' own labels; if they are
     too few to fit one, every text with a letter stays.
     """
     model = fit(docs.where(~F.coalesce(held_out(id_column), F.lit(True))), id_column)
     if model is None:
         return docs.where(F.col("text").rlike(r"\p{L}"))
+    wanted = (F.col("lang_pred") != UNKNOWN) & (F.col("score") >= least)
+    if languages is not None:
+        wanted &= F.col("lang_pred").isin(*languages)
     packed = docs.select(F.struct("*").alias("row"), "text")
-    return identify(packed, model).where(F.col("lang_pred") != UNKNOWN).select("row.*")
+    return identify(packed, model).where(wanted).select("row.*")
 
 
 def run(spark: SparkSession, folder: str) -> DataFrame:

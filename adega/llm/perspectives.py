@@ -20,10 +20,13 @@ from adega.operators.ordering import global_rank
 
 OPEN, CLOSE = "<|im_start|>", "<|im_end|>\n"
 ASSISTANT_HEAD = OPEN + "assistant\n"
+# Turns of this role are instructions. They read the same in every view, and nobody speaks as them.
+SYSTEM = "system"
 # Turns in one rendered part of a conversation, at most.
 PART_TURNS = 256
-# Characters of a text that take part in ranking the turns of a long conversation.
+# Turns of the same number and role are ordered by so many characters of their texts, then by a hash.
 ORDER_WIDTH = 64
+ORDER = ["turn", "role", "opening", "hash"]
 
 
 def _plain(text: Column) -> Column:
@@ -31,15 +34,16 @@ def _plain(text: Column) -> Column:
     return F.regexp_replace(F.coalesce(text, F.lit("")), r"<\|im_(start|end)\|>", r"<\| im_$1\|>")
 
 
-def _user_head(role: Column) -> Column:
+def _head_of_others(role: Column) -> Column:
     name = F.regexp_replace(F.coalesce(role, F.lit("unknown")), r"\s+", "_")
-    return F.concat(F.lit(OPEN + "user name="), name, F.lit("\n"))
+    named = F.concat(F.lit(OPEN + "user name="), name, F.lit("\n"))
+    return F.when(role == SYSTEM, F.lit(f"{OPEN}{SYSTEM}\n")).otherwise(named)
 
 
 def _rendered(turns: Column, speaker: Column, start: Column) -> Column:
     """The dialogue as ``speaker`` would continue it, with the places of that speaker's texts counted from ``start``."""
     own = lambda t: t["role"].eqNullSafe(speaker)
-    head = lambda t: F.when(own(t), F.lit(ASSISTANT_HEAD)).otherwise(_user_head(t["role"]))
+    head = lambda t: F.when(own(t), F.lit(ASSISTANT_HEAD)).otherwise(_head_of_others(t["role"]))
     heads, texts = F.transform(turns, head), F.transform(turns, lambda t: t["text"])
 
     def with_masks(pieces: Column) -> Column:
@@ -65,11 +69,10 @@ def _rendered(turns: Column, speaker: Column, start: Column) -> Column:
 
 def _ranked(said: DataFrame) -> DataFrame:
     """Turns of long conversations with ``rank`` and ``part``: runs of ``PART_TURNS`` turns in order."""
-    keyed = said.withColumn("opening", F.substring("text", 1, ORDER_WIDTH)).withColumn("hash", F.xxhash64("text"))
-    ranked = global_rank(keyed, ["id", "turn", "role", "opening", "hash", "row"])
+    ranked = global_rank(said, ["id", *ORDER, "row"])
     first = ranked.groupBy("id").agg(F.min("rank").alias("first"))
     part = F.floor((F.col("rank") - F.col("first")) / PART_TURNS)
-    return ranked.join(first, "id").select("id", part.alias("part"), "rank", "turn", "role", "text")
+    return ranked.join(first, "id").select("id", part.alias("part"), "rank", *ORDER, "text")
 
 
 def _part_starts(ranked: DataFrame, speakers: DataFrame) -> DataFrame:
@@ -77,14 +80,14 @@ def _part_starts(ranked: DataFrame, speakers: DataFrame) -> DataFrame:
 
     Works on lengths alone: one small row per part and speaker.
     """
-    length = F.length(_user_head(F.col("role"))) + F.length("text") + len(CLOSE)
+    length = F.length(_head_of_others(F.col("role"))) + F.length("text") + len(CLOSE)
     by_role = ranked.groupBy("id", "part", F.struct("role").alias("speaker")).agg(
         F.sum(length).alias("length"), F.count(F.lit(1)).alias("own")
     )
     parts = by_role.groupBy("id", "part").agg(F.sum("length").alias("length"))
     seen = parts.join(speakers, "id").join(by_role.drop("length"), ["id", "part", "speaker"], "left")
     # The speaker's own turns have the assistant's head in place of a named user's.
-    change = len(ASSISTANT_HEAD) - F.length(_user_head(F.col("speaker.role")))
+    change = len(ASSISTANT_HEAD) - F.length(_head_of_others(F.col("speaker.role")))
     size = F.col("length") + F.coalesce("own", F.lit(0)) * change
     before = Window.partitionBy("id", "speaker").orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
     return seen.select("id", "part", "speaker", F.coalesce(F.sum(size).over(before), F.lit(0)).alias("start"))
@@ -100,11 +103,11 @@ def rotate(
     assistant's), ``part``, ``turns``, ``start``, ``text``, and ``masks``: the spans (code
     points, end exclusive) that count for the loss, each with its closing mark.
 
-    Turns go by number, then by role and text. A conversation of up to ``PART_TURNS`` turns is one
+    Turns go by number, then by role, then by the first ``ORDER_WIDTH`` characters of their texts and a hash. ``system``
+    turns are system text in every view and have none of their own. A conversation of up to ``PART_TURNS`` turns is one
     part. A longer one is cut into runs of so many turns, so that no row grows without bound: its
     texts joined in the order of ``part`` are the whole dialogue. ``start`` is the place of a part's text in
-    it, and ``masks`` are places in the whole dialogue too. In long conversations, turns of the same number
-    and role go by the first ``ORDER_WIDTH`` characters of their texts.
+    it, and ``masks`` are places in the whole dialogue too.
 
     A null role is a participant without a name; a null text is an empty turn; turns without a number
     come first; turns without a conversation id form one conversation. Repeated rows are repeated turns.
@@ -115,17 +118,18 @@ def rotate(
         F.col(role_column).alias("role"), _plain(F.col(text_column)).alias("text"),
         F.monotonically_increasing_id().alias("row"),
     )
+    said = said.withColumns({"opening": F.substring("text", 1, ORDER_WIDTH), "hash": F.xxhash64("text")})
     counts = said.groupBy("id", F.struct("role").alias("speaker")).agg(F.count(F.lit(1)).alias("n"))
-    speakers = counts.select("id", "speaker")
+    speakers = counts.where(~F.col("speaker.role").eqNullSafe(SYSTEM)).select("id", "speaker")
     long = counts.groupBy("id").agg(F.sum("n").alias("n")).where(F.col("n") > PART_TURNS).select("id")
 
     ranked = _ranked(said.join(long, "id", "left_semi"))
     none = F.lit(0).cast("long")
     short = said.join(long, "id", "left_anti").select(
-        "id", none.alias("part"), none.alias("rank"), "turn", "role", "text"
+        "id", none.alias("part"), none.alias("rank"), *ORDER, "text"
     )
     grouped = short.unionByName(ranked).groupBy("id", "part").agg(
-        F.sort_array(F.collect_list(F.struct("rank", "turn", "role", "text"))).alias("turns")
+        F.sort_array(F.collect_list(F.struct("rank", *ORDER, "text"))).alias("turns")
     )
     whole = speakers.join(long, "id", "left_anti").select("id", none.alias("part"), "speaker", none.alias("start"))
     seen = grouped.join(whole.unionByName(_part_starts(ranked, speakers)), ["id", "part"])

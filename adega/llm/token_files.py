@@ -13,6 +13,7 @@ by one look into a table of all bit patterns.
 
 from __future__ import annotations
 
+import functools
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -74,11 +75,24 @@ class Code:
         self._first = np.cumsum(room) - room
         self._room = room
 
-    def encode(self, ids: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Coded bits as big-endian 32-bit words, and the bit offset of every STEP-th id."""
+    @functools.cached_property
+    def _place(self) -> np.ndarray:
+        """Place of every symbol in the order of codes."""
         lookup = np.zeros(int(self.symbols.max()) + 1, dtype=np.int64)
         lookup[self.symbols] = np.arange(len(self.symbols))
-        at = lookup[ids]
+        return lookup
+
+    @functools.cached_property
+    def _table(self) -> tuple[np.ndarray, np.ndarray]:
+        """Symbol and code length for each value of the next ``bits`` bits."""
+        missing = (1 << self.bits) - int(self._room.sum())
+        symbol_at = np.repeat(self.symbols, self._room).astype(np.uint32)
+        length_at = np.repeat(self.lengths, self._room)
+        return np.pad(symbol_at, (0, missing)), np.pad(length_at, (0, missing), constant_values=1)
+
+    def encode(self, ids: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Coded bits as big-endian 32-bit words, and the bit offset of every STEP-th id."""
+        at = self._place[ids]
         sizes = self.lengths[at]
         codes = self._first[at] >> (self.bits - sizes)
         ends = np.cumsum(sizes)
@@ -93,10 +107,7 @@ class Code:
 
     def decode(self, words: np.ndarray, checkpoints: np.ndarray, count: int) -> np.ndarray:
         """The first ``count`` ids of a block, all stretches between checkpoints in step."""
-        symbol_at = np.repeat(self.symbols, self._room).astype(np.uint32)
-        length_at = np.repeat(self.lengths, self._room)
-        missing = (1 << self.bits) - len(symbol_at)
-        symbol_at, length_at = np.pad(symbol_at, (0, missing)), np.pad(length_at, (0, missing), constant_values=1)
+        symbol_at, length_at = self._table
         words = words.astype(np.uint64)
         pairs = (words[:-1] << np.uint64(32)) | words[1:]
         at = checkpoints.astype(np.int64)
@@ -110,13 +121,13 @@ class Code:
         return found.T.reshape(-1)[:count]
 
 
-def _count_tokens(tokens: DataFrame) -> DataFrame:
+def _count_tokens(tokens: DataFrame, id_type: str) -> DataFrame:
     """``(symbol, n)``: how often each id occurs; each task sums its own part first."""
 
     def counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         total = np.zeros(1, dtype=np.int64)
         for batch in batches:
-            found = np.bincount(np.frombuffer(b"".join(batch.column(0).to_pylist()), dtype="<u4"))
+            found = np.bincount(np.frombuffer(b"".join(batch.column(0).to_pylist()), dtype=id_type))
             small, large = sorted((total, found), key=len)
             total = large.astype(np.int64)
             total[: len(small)] += small
@@ -126,16 +137,16 @@ def _count_tokens(tokens: DataFrame) -> DataFrame:
     return tokens.select("tokens").mapInArrow(counted, "symbol long, n long").groupBy("symbol").agg(F.sum("n").alias("n"))
 
 
-def write_token_files(tokens: DataFrame, path: str) -> None:
-    """Write a token table (``id``, ``part``, ``row``, ``tokens``) as a file set in a new folder.
+def write_token_files(tokens: DataFrame, path: str, id_type: str = "<u4") -> None:
+    """Write a token table (``id``, ``part``, ``row``, ``tokens`` of ``id_type``) as a file set in a new folder.
 
     Documents are in ascending order of id over all blocks and parts; equal ids
     keep the order of the table. An empty table gives an empty file set.
     """
     spark = tokens.sparkSession
-    counts = np.array(_count_tokens(tokens).collect(), dtype=np.int64).reshape(-1, 2)
+    counts = np.array(_count_tokens(tokens, id_type).collect(), dtype=np.int64).reshape(-1, 2)
     limit = max(1, int(np.ceil(np.log2(max(2, len(counts)))))) + SPARE_BITS
-    code = Code(counts[:, 0], code_lengths(counts[:, 1], limit))
+    code, width = Code(counts[:, 0], code_lengths(counts[:, 1], limit)), np.dtype(id_type).itemsize
     stored = pa.table({"symbol": code.symbols, "length": code.lengths}).to_pandas()
     spark.createDataFrame(stored, "symbol long, length long").coalesce(1).write.parquet(f"{path}/code")
 
@@ -144,15 +155,15 @@ def write_token_files(tokens: DataFrame, path: str) -> None:
         ids, waiting, size = [], [], 0
 
         def block() -> pa.RecordBatch:
-            words, checkpoints = code.encode(np.frombuffer(b"".join(waiting), dtype="<u4"))
-            values = [part, number, first, ids, [len(w) // 4 for w in waiting], words.tobytes(), checkpoints.tobytes()]
+            words, checkpoints = code.encode(np.frombuffer(b"".join(waiting), dtype=id_type))
+            values = [part, number, first, ids, [len(w) // width for w in waiting], words.tobytes(), checkpoints.tobytes()]
             return pa.RecordBatch.from_pylist([dict(zip(BLOCK_TYPES.names, values, strict=True))], BLOCK_TYPES)
 
         for batch in batches:
             for doc_id, tokens in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist(), strict=True):
                 ids.append(doc_id)
                 waiting.append(tokens)
-                size += len(tokens) // 4
+                size += len(tokens) // width
                 if size >= BLOCK_TOKENS:
                     yield block()
                     number, first = number + 1, first + size
@@ -182,7 +193,8 @@ def read_token_files(spark: SparkSession, path: str) -> DataFrame:
     parts = blocks.select("part", size.alias("size")).groupBy("part").agg(F.sum("size").alias("size"))
     before = Window.orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
     starts = parts.select("part", F.coalesce(F.sum("size").over(before), F.lit(0)).alias("_start"))
-    placed = blocks.join(starts, "part").withColumn("first", F.col("first") + F.col("_start"))
+    # One row per part, so that the blocks stay where they are.
+    placed = blocks.join(F.broadcast(starts), "part").withColumn("first", F.col("first") + F.col("_start"))
 
     def decoded(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -206,9 +218,10 @@ def read_token_files(spark: SparkSession, path: str) -> DataFrame:
 def run(spark: SparkSession, folder: str) -> DataFrame:
     """Write all documents as token files and read back each document's place, size and checksum."""
     docs = tables.documents(spark, folder)
-    tokens = token_table(docs, tables.tokenizer_file("byte_bpe_50k.json"), 2, "doc_id", "text")
+    # Ids of this vocabulary fit into two bytes.
+    tokens = token_table(docs, tables.tokenizer_file("byte_bpe_50k.json"), 2, "doc_id", "text", "<u2")
     path = work_path(spark, "token_files")
-    write_token_files(tokens, path)
+    write_token_files(tokens, path, "<u2")
     size = (F.octet_length("tokens") / 4).cast("long")
     return read_token_files(spark, path).select(
         F.col("id").alias("doc_id"), "start", size.alias("n_tokens"), F.crc32("tokens").alias("ids_crc32")

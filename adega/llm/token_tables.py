@@ -16,10 +16,20 @@ from adega.llm.encoding import word_encoder
 ID_BYTES = 4
 
 
-def token_table(docs: DataFrame, tokenizer: str, end_id: int, id_column: str, text_column: str) -> DataFrame:
+def narrowed(tokens: bytes, id_type: str) -> bytes:
+    """Unsigned 32-bit ids as another little-endian type; an error if one doesn't fit."""
+    ids = np.frombuffer(tokens, dtype="<u4")
+    if ids.max(initial=0) > np.iinfo(id_type).max:
+        raise ValueError(f"token id {ids.max()} doesn't fit {id_type}")
+    return ids.astype(id_type).tobytes()
+
+
+def token_table(
+    docs: DataFrame, tokenizer: str, end_id: int, id_column: str, text_column: str, id_type: str = "<u4"
+) -> DataFrame:
     """Encode every text once and store the ids: ``id``, ``part``, ``row``, ``before``, ``tokens``.
 
-    ``tokens`` holds little-endian unsigned 32-bit integers, ``end_id`` last; a
+    ``tokens`` holds little-endian unsigned integers of ``id_type``, ``end_id`` last; a
     null text counts as empty. ``part`` and ``row`` number the rows without gaps in each part, so
     repeated and null ids stay apart. ``before`` is the number of tokens of the part's earlier rows.
     """
@@ -34,6 +44,8 @@ def token_table(docs: DataFrame, tokenizer: str, end_id: int, id_column: str, te
                 tokens = [encoder.encode(text) + end for text in batch.column(1).to_pylist()]
                 size = batch.num_rows
                 ends = before + np.cumsum([len(t) // ID_BYTES for t in tokens])
+                if id_type != "<u4":
+                    tokens = [narrowed(t, id_type) for t in tokens]
                 starts = np.concatenate([[before], ends[:-1]]).astype(np.int64)
                 yield pa.RecordBatch.from_arrays(
                     [

@@ -167,7 +167,9 @@ def top_k(
     paged = tree.withColumn("page", F.pmod(F.xxhash64("id"), pages[F.col("parent")]))
     paged = paged.withColumn("column", F.pmod(F.xxhash64("parent", "page"), F.lit(columns)))
     asked = tree.join(flagged, "id", "left_semi")
-    lines = -(-common["rows"] // CELL_QUERIES)
+    asked = tables.pin(asked)
+    # Every line of cells takes a copy of all vectors, so their number follows from the queries alone.
+    lines = max(1, -(-asked.count() // CELL_QUERIES))
     asked = asked.withColumn("line", F.pmod(F.xxhash64("id"), F.lit(lines)))
     every = lambda n: F.explode(F.sequence(F.lit(0).cast("long"), F.lit(n - 1).cast("long")))
 

@@ -187,3 +187,16 @@ def test_texts_without_a_letter_go_without_labels_too(spark):
     docs = documents(spark, [None, "", "12 !?", "é", "two words"]).withColumn("lang", F.lit(None).cast("string"))
     left = language.with_known_language(docs)
     assert sorted(r.text for r in left.collect()) == ["two words", "é"] and left.columns == docs.columns
+
+
+def test_texts_go_for_their_language(spark):
+    # Made-up texts: two languages, one text in the other's words, and noise that has letters.
+    english, german = "the house and the garden of this old town", "das haus und der garten in dieser alten stadt"
+    texts = [f"{english} {i}" for i in range(60)] + [f"{german} {i}" for i in range(60)] + ["x"]
+    docs = documents(spark, texts).withColumn("lang", F.when(F.col("doc_id") < 60, "en").when(F.col("doc_id") < 120, "de"))
+    assert {r.doc_id for r in language.with_known_language(docs).collect()} >= set(range(120))
+    assert {r.doc_id for r in language.with_known_language(docs, languages=["de"], least=0.6).collect()} == set(range(60, 120))
+    model = language.fit(docs)
+    sure = {r.doc_id: r.score for r in language.identify(docs.select("doc_id", "text"), model).collect()}
+    left = language.with_known_language(docs, least=max(sure.values()) + 0.01)
+    assert left.count() == 0

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import numpy as np
+import pytest
 from pyspark.sql import functions as F
 
 from adega.llm import perspectives, vector_search
@@ -41,6 +42,20 @@ def test_every_participant_is_the_assistant_once(spark):
     assert [ann.text[m.start : m.end] for m in ann.masks] == ["hi<|im_end|>\n", "<|im_end|>\n"]
 
 
+@pytest.mark.parametrize("most", [2, 256])
+def test_system_turns_read_the_same_in_every_view(spark, monkeypatch, most):
+    monkeypatch.setattr(perspectives, "PART_TURNS", most)
+    # A made-up conversation under instructions, and one that has nothing else.
+    turns = [(1, 0, "system", "be kind"), (1, 1, "ann", "hi"), (1, 2, "bob", "yo"), (2, 0, "system", "alone")]
+    rows = spark.createDataFrame(turns, "conv_id int, turn int, role string, text string")
+    found = perspectives.rotate(rows).orderBy("speaker", "part").collect()
+    views = {s: "".join(r.text for r in found if r.speaker == s) for s in ("ann", "bob")}
+    assert {r.speaker for r in found} == set(views)
+    assert all(v.startswith("<|im_start|>system\nbe kind<|im_end|>\n<|im_start|>") for v in views.values())
+    masks = {s: [views[s][m.start : m.end] for r in found if r.speaker == s for m in r.masks] for s in views}
+    assert masks == {"ann": ["hi<|im_end|>\n"], "bob": ["yo<|im_end|>\n"]}
+
+
 def test_long_conversations_have_parts_of_bounded_size(spark):
     turns = [(1, i, "ab"[i % 2], "x") for i in range(200)] + [(2, 0, "a", "same")] * 1000
     rows = spark.createDataFrame(turns, "conv_id int, turn int, role string, text string")
