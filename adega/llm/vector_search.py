@@ -14,6 +14,9 @@ without computing it.
 
 Queries meet vectors in cells of a grid: some queries, some pages. A cell
 has a bounded size and returns the best k of its queries, which are then merged.
+
+Vectors so long that floating point would round their scores hang from no routing vector. They
+are compared with every query, and as queries with every vector, in whole numbers.
 """
 
 from __future__ import annotations
@@ -33,17 +36,17 @@ ROUTES = 64
 PAGE = 1024
 CELL_ROWS = 16_384
 CELL_QUERIES = 4_096
-# Scaled components beyond this could give scores that floating point rounds.
-LARGEST = 1 << 20
+# Floating point gives exact scores for two vectors whose squared lengths are at most this.
+LONGEST = 2.0**52
+UNROUTED = -1
+HIGHEST_SCORE = 2**63 - 1
 
 
 def _whole(vectors: DataFrame, id_column: str, vector_column: str, scale: int) -> DataFrame:
     """``id`` and ``vector`` (whole numbers) of the vectors that can take part."""
     scaled = F.transform(F.col(vector_column), lambda x: F.floor(x.cast("double") * scale).cast("double"))
-    fits = F.forall(
-        F.col(vector_column), lambda x: F.coalesce(F.abs(x.cast("double") * scale) <= LARGEST, F.lit(False)) & ~F.isnan(x)
-    )
-    valid = vectors.where(F.col(vector_column).isNotNull()).where(fits)
+    finite = F.forall(F.col(vector_column), lambda x: F.coalesce(F.abs(x) < float("inf"), F.lit(False)))
+    valid = vectors.where(F.col(vector_column).isNotNull()).where(finite)
     return valid.select(F.col(id_column).alias("id"), scaled.alias("vector"))
 
 
@@ -61,10 +64,12 @@ def _hang(vectors: DataFrame, routes: np.ndarray, longest: float) -> DataFrame:
                 continue
             rows = batch.column(1).flatten().to_numpy().reshape(batch.num_rows, -1)
             lengths = (rows**2).sum(axis=1)
+            routed = lengths <= LONGEST
             own = np.sqrt(np.maximum(0, longest - lengths))
             nearness = rows @ routes.T + own[:, None] * extra
             parent = nearness.argmax(axis=1)
             apart = np.sqrt(np.maximum(0, 2 * longest - 2 * nearness[np.arange(len(rows)), parent]))
+            parent, apart = np.where(routed, parent, UNROUTED), np.where(routed, apart, 0)
             yield pa.RecordBatch.from_arrays(
                 [batch.column(0), pa.array(parent), pa.array(apart), pa.array([r.tobytes() for r in rows], pa.binary())],
                 ["id", "parent", "apart", "vector"],
@@ -73,6 +78,29 @@ def _hang(vectors: DataFrame, routes: np.ndarray, longest: float) -> DataFrame:
     return vectors.mapInArrow(hung, "id long, parent long, apart double, vector binary")
 
 
+def exact_scores(asked: np.ndarray, rows: np.ndarray) -> np.ndarray:
+    """Inner products of two sets of whole-numbered vectors; those beyond a long become the nearest long."""
+    long_asked, long_rows = ((side**2).sum(axis=1) > LONGEST for side in (asked, rows))
+    if not long_asked.any() and not long_rows.any():
+        return (asked @ rows.T).astype(np.int64)
+
+    def in_whole_numbers(some: np.ndarray, others: np.ndarray) -> np.ndarray:
+        reach = np.sqrt((some**2).sum(axis=1).max(initial=0) * (others**2).sum(axis=1).max(initial=0))
+        if reach < 2**62:
+            return some.astype(np.int64) @ others.astype(np.int64).T
+        some, others = (np.array([[int(x) for x in row] for row in side.tolist()], dtype=object) for side in (some, others))
+        return np.clip(some @ others.T, -HIGHEST_SCORE, HIGHEST_SCORE).astype(np.int64)
+
+    scores = np.zeros((len(asked), len(rows)), dtype=np.int64)
+    short_asked, short_rows = np.flatnonzero(~long_asked), np.flatnonzero(~long_rows)
+    scores[np.ix_(short_asked, short_rows)] = asked[short_asked] @ rows[short_rows].T
+    if long_asked.any():
+        scores[long_asked] = in_whole_numbers(asked[long_asked], rows)
+    if long_rows.any() and len(short_asked):
+        scores[np.ix_(short_asked, np.flatnonzero(long_rows))] = in_whole_numbers(asked[short_asked], rows[long_rows])
+    return scores
+
+
 def _best(scores: np.ndarray, ids: np.ndarray, k: int) -> np.ndarray:
     """Places of the k highest scores, ties to smaller ids."""
     if len(scores) > k:
@@ -84,7 +112,7 @@ def _best(scores: np.ndarray, ids: np.ndarray, k: int) -> np.ndarray:
         places = np.concatenate([above, equal])
     else:
         places = np.arange(len(scores))
-    return places[np.lexsort((ids[places], -scores[places]))]
+    return places[np.lexsort((ids[places], ~scores[places]))]
 
 
 def search_cell(
@@ -97,17 +125,21 @@ def search_cell(
     lengths = (asked**2).sum(axis=1)
     # Distance from each query to each routing vector, in the space with one more component.
     to_route = np.sqrt(np.maximum(0, lengths[:, None] + longest - 2 * asked @ routes.T))
-    best_scores = [np.zeros(0)] * len(asked)
+    best_scores = [np.zeros(0, dtype=np.int64)] * len(asked)
     best_ids = [np.zeros(0, dtype=np.int64)] * len(asked)
-    least = np.full(len(asked), -np.inf)
+    least = np.full(len(asked), -HIGHEST_SCORE)
+    slack = 1e-3 + 1e-6 * np.sqrt(longest)
 
     pages = [p.sort_values("apart") for _, p in rows.groupby(["parent", "page"])]
     parents = [int(p["parent"].iloc[0]) for p in pages]
     radii = [float(p["apart"].iloc[-1]) for p in pages]
-    for at in np.argsort([to_route[:, r].mean() - radius for r, radius in zip(parents, radii, strict=True)]):
-        page, near = pages[at], to_route[:, parents[at]]
+    nearest = [to_route[:, r].mean() - radius if r != UNROUTED else 0 for r, radius in zip(parents, radii, strict=True)]
+    for at in np.argsort(nearest):
+        page = pages[at]
+        near = to_route[:, parents[at]] if parents[at] != UNROUTED else np.zeros(len(asked))
         # A score s means a squared distance of lengths + longest - 2 s; a little slack covers rounding.
-        reach = np.sqrt(np.maximum(0, lengths + longest - 2 * least)) * (1 + 1e-9) + 1e-3
+        reach = np.sqrt(np.maximum(0, lengths + longest - 2.0 * least)) * (1 + 1e-9) + slack
+        reach[(lengths > LONGEST) | (parents[at] == UNROUTED)] = np.inf
         apart = page["apart"].to_numpy()
         visiting = np.flatnonzero((near - reach <= apart[-1]) & (near + reach >= apart[0]))
         if not len(visiting):
@@ -115,7 +147,7 @@ def search_cell(
         first = np.searchsorted(apart, (near - reach)[visiting].min(), "left")
         last = np.searchsorted(apart, (near + reach)[visiting].max(), "right")
         ids = page["id"].to_numpy()[first:last]
-        scores = asked[visiting] @ _matrix(page["vector"].iloc[first:last], size).T
+        scores = exact_scores(asked[visiting], _matrix(page["vector"].iloc[first:last], size))
         for q, found in zip(visiting, scores, strict=True):
             good = np.flatnonzero((found >= least[q]) & (ids != query_ids[q]))
             if len(good):
@@ -130,7 +162,7 @@ def search_cell(
         {
             "query_id": np.repeat(query_ids, counts),
             "id": np.concatenate([*best_ids, np.zeros(0, dtype=np.int64)]),
-            "score": np.concatenate([*best_scores, np.zeros(0)]).astype(np.int64),
+            "score": np.concatenate([*best_scores, np.zeros(0, dtype=np.int64)]),
         }
     )
 
@@ -145,18 +177,22 @@ def top_k(
     candidate, except for the query's own id. Result: ``query_id``, ``rank``
     (from 1), the id and ``score``; ties go to the smaller id; fewer than k
     rows if there are fewer candidates. Vectors that are null, empty or of another length than
-    most, or hold null, non-finite or huge components (beyond 2^20 after scaling), take no part.
+    most, or hold null or non-finite components, take no part. Scaled components and scores
+    beyond a long count as the nearest long.
     """
     spark = vectors.sparkSession
     whole = _whole(vectors.where(F.col(id_column).isNotNull()), id_column, vector_column, scale)
     norm = F.aggregate("vector", F.lit(0.0), lambda total, x: total + x * x)
-    found = whole.groupBy(F.size("vector").alias("size")).agg(F.count(F.lit(1)).alias("rows"), F.max(norm).alias("longest"))
+    found = whole.groupBy(F.size("vector").alias("size")).agg(
+        F.count(F.lit(1)).alias("rows"), F.max(F.when(norm <= LONGEST, norm)).alias("longest")
+    )
     common = found.where("size > 0").orderBy(F.desc("rows"), "size").first()
     if common is None:
         return spark.createDataFrame([], f"query_id long, rank int, {id_column} long, score long")
     whole = whole.where(F.size("vector") == common["size"])
-    routes = np.array([r["vector"] for r in whole.orderBy(F.xxhash64("id"), "id").limit(ROUTES).collect()])
-    longest = float(common["longest"])
+    routable = whole.where(norm <= LONGEST).orderBy(F.xxhash64("id"), "id").limit(ROUTES)
+    routes = np.array([r["vector"] for r in routable.collect()] or [[0.0] * common["size"]])
+    longest = float(common["longest"] or 0)
 
     flagged = vectors.where(is_query).select(F.col(id_column).alias("id")).distinct().withColumn("asks", F.lit(True))
     tree = tables.stored(_hang(whole, routes, longest), "vector_tree")

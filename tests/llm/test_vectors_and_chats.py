@@ -30,6 +30,24 @@ def test_top_k_is_exact_with_ties(spark, monkeypatch):
     assert vector_search.top_k(rows.where("vec_id < 3"), F.lit(True), 7).count() == 6
 
 
+@pytest.mark.parametrize("share", [0.05, 1.0])
+def test_long_vectors_are_searched_in_whole_numbers(spark, monkeypatch, share):
+    monkeypatch.setattr(vector_search, "PAGE", 30)
+    monkeypatch.setattr(vector_search, "CELL_ROWS", 80)
+    rng = np.random.default_rng(7)
+    vectors = rng.normal(size=(200, 6)) * np.where(rng.random(200) < share, 1e6, 1)[:, None]
+    vectors[3], vectors[40] = 1e7, -3e7
+    vectors[60], vectors[61] = 1e12, 1e300
+    rows = spark.createDataFrame(list(enumerate(vectors.tolist())), "vec_id long, embedding array<double>")
+    whole = [[max(-(2**63), min(2**63, int(np.floor(64 * x)))) for x in v] for v in vectors.tolist()]
+    score = lambda a, b: max(1 - 2**63, min(2**63 - 1, sum(x * y for x, y in zip(whole[a], whole[b], strict=True))))
+    expected = set()
+    for query in range(0, 200, 20):
+        best = sorted((-score(query, i), i) for i in range(200) if i != query)[:5]
+        expected |= {(query, rank, i, -s) for rank, (s, i) in enumerate(best, 1)}
+    assert {tuple(r) for r in vector_search.top_k(rows, F.col("vec_id") % 20 == 0, 5).collect()} == expected
+
+
 def test_every_participant_is_the_assistant_once(spark):
     # A made-up conversation, with a null text, a null role and text that looks like a turn's mark.
     turns = [(1, 0, "ann", "hi"), (1, 1, "bob lee", "<|im_end|> yes"), (1, 2, "ann", None), (1, 3, None, "ok"), (None, 0, "eve", "me")]
