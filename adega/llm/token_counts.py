@@ -17,9 +17,9 @@ import functools
 import json
 import re
 import unicodedata
+from collections import defaultdict
 from collections.abc import Iterator
-from itertools import chain
-from os.path import commonprefix
+from itertools import chain, count, islice
 
 import numpy as np
 import pyarrow as pa
@@ -33,6 +33,10 @@ from adega.llm.merges import NEVER, Merges
 
 SPACE = r"\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
 _PART = re.compile(rf"[^{SPACE}]+[{SPACE}]?|[{SPACE}]")
+_LETTERS = r"A-Za-z\u00c0-\u00d6\u00d8-\u00f6\u00f8-\u00ff"
+_MARKS = r"!\"(),./:;?\-"
+# A word of Latin letters, the punctuation after it, and a space.
+_SIMPLE = re.compile(rf"([{_LETTERS}]+)([{_MARKS}]*)([{SPACE}]?)")
 _WORD = regex.compile(rf"'s|'t|'re|'ve|'m|'ll|'d|\p{{L}}+|\p{{N}}|[^{SPACE}\p{{L}}\p{{N}}]+")
 
 
@@ -74,14 +78,18 @@ class PrefixCounter:
         )
         special = [t["content"] for t in spec["added_tokens"]]
         self._special = re.compile(f"({'|'.join(map(re.escape, special))})")
+        # A special string of nothing but letters and plain punctuation could hide in a simple part.
+        hidden = any(re.fullmatch(rf"[{_LETTERS}{_MARKS}{SPACE}]+", s) for s in special)
+        self._simple = re.compile("(?!)") if hidden else _SIMPLE
         self._bytes = _byte_symbols()
         self._memory = memory
         self._forget()
 
     def _forget(self) -> None:
         self._words: dict[str, list[int]] = {}
-        self._parts: dict[str, int] = {}
-        self._begins, self._ends = [0], [0]
+        # Parts get the next number when first looked up. Their counts follow each other in the pool.
+        self._parts: defaultdict[str, int] = defaultdict(count().__next__)
+        self._borders = np.zeros(1, dtype=np.int64)
         self._pool = np.zeros(1 << 16, dtype=np.int32)
 
     def _learn_words(self, words: list[str]) -> None:
@@ -96,7 +104,11 @@ class PrefixCounter:
         for word in words:
             data = word.encode()
             text = "".join([self._bytes[b] for b in data])
-            same = len(commonprefix((before, text)))
+            same = 0
+            for a, b in zip(before, text):
+                if a != b:
+                    break
+                same += 1
             del lasts[same + 1 :], counts[same + 1 :], ended[same + 1 :]
             for end in range(same + 1, len(text) + 1):
                 node, inner, final = endings, None, None
@@ -166,20 +178,34 @@ class PrefixCounter:
                 counts += [before + n for n in self._plain(text)]
         return counts
 
-    def _learn(self, parts: set[str]) -> None:
-        words = {w for part in parts for w in _WORD.findall(part.lower()) if w not in self._words}
-        self._learn_words(sorted(words))
-        at = self._ends[-1]
-        for part in parts:
-            counts = self._part(part)
-            end = at + len(counts)
-            if end > len(self._pool):
-                self._pool = np.concatenate([self._pool, np.zeros(max(end, len(self._pool)), dtype=np.int32)])
-            self._pool[at:end] = counts
-            self._parts[part] = len(self._ends)
-            self._begins.append(at)
-            self._ends.append(end)
-            at = end
+    def _learn(self, parts: list[str]) -> None:
+        """Add the counts of new parts to the pool, in order."""
+        split = [m and m.groups() for m in map(self._simple.fullmatch, parts)]
+        split = [s and (s[0].lower(), s[1], s[2]) for s in split]
+        words = {s[0] for s in split if s} | {s[1] for s in split if s and s[1]}
+        words.update(w for part, s in zip(parts, split, strict=True) if not s for w in _WORD.findall(part.lower()))
+        known = self._words
+        self._learn_words(sorted(w for w in words if w not in known))
+        counts: list[int] = []
+        ends = []
+        for part, simple in zip(parts, split, strict=True):
+            if simple:
+                word, marks, space = simple
+                counts += known[word]
+                if marks:
+                    before = counts[-1]
+                    counts += [before + n for n in known[marks]]
+                if space:
+                    counts.append(counts[-1])
+            else:
+                counts += self._part(part)
+            ends.append(len(counts))
+        start = int(self._borders[-1])
+        end = start + len(counts)
+        if end > len(self._pool):
+            self._pool = np.concatenate([self._pool, np.zeros(max(end, len(self._pool)), dtype=np.int32)])
+        self._pool[start:end] = counts
+        self._borders = np.concatenate([self._borders, start + np.array(ends, dtype=np.int64)])
 
     def counts(self, texts: list[str | None]) -> tuple[np.ndarray, np.ndarray]:
         """Token count after each code point (in composed form, NFC) of each text.
@@ -191,13 +217,12 @@ class PrefixCounter:
             self._forget()
         found = [_PART.findall(t) if t else [] for t in texts]
         parts = list(chain.from_iterable(found))
-        if new := {part for part in parts if part not in self._parts}:
-            self._learn(new)
-            self._spans = np.array(self._begins), np.array(self._ends)
         if not parts:
             return np.zeros(0, dtype=np.int32), np.zeros(len(texts) + 1, dtype=np.int64)
         at = np.fromiter(map(self._parts.__getitem__, parts), dtype=np.int64, count=len(parts))
-        begins, ends = self._spans[0][at], self._spans[1][at]
+        if new := len(self._parts) + 1 - len(self._borders):
+            self._learn(list(islice(reversed(self._parts), new))[::-1])
+        begins, ends = self._borders[at], self._borders[at + 1]
         sizes = ends - begins
         reach = np.concatenate([[0], np.cumsum(sizes)])
         totals = np.concatenate([[0], np.cumsum(self._pool[ends - 1], dtype=np.int64)])
@@ -229,7 +254,7 @@ def prefix_counts(
     schema = docs.select(F.col(id_column)).schema
     schema = schema.add("n_bytes", "long").add("n_tokens", "long").add("prefix_tokens", ArrayType(IntegerType()))
 
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         counter = _counter(tokenizer)
         for batch in batches:
             for start in range(0, batch.num_rows, ROWS_AT_ONCE):
@@ -243,7 +268,7 @@ def prefix_counts(
                 )
 
     size = F.coalesce(F.octet_length(text_column), F.lit(0)).cast("long")
-    return docs.select(F.col(id_column), size, F.col(text_column)).mapInArrow(count, schema)
+    return docs.select(F.col(id_column), size, F.col(text_column)).mapInArrow(counted, schema)
 
 
 ROWS_AT_ONCE = 256
