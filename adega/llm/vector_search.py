@@ -85,7 +85,7 @@ def exact_scores(asked: np.ndarray, rows: np.ndarray) -> np.ndarray:
         return (asked @ rows.T).astype(np.int64)
 
     def in_whole_numbers(some: np.ndarray, others: np.ndarray) -> np.ndarray:
-        reach = np.sqrt((some**2).sum(axis=1).max(initial=0) * (others**2).sum(axis=1).max(initial=0))
+        reach = np.sqrt((some**2).sum(axis=1).max(initial=1) * (others**2).sum(axis=1).max(initial=1))
         if reach < 2**62:
             return some.astype(np.int64) @ others.astype(np.int64).T
         some, others = (np.array([[int(x) for x in row] for row in side.tolist()], dtype=object) for side in (some, others))
