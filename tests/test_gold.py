@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 
 import pytest
 from pyspark.sql import functions as F
@@ -323,3 +324,23 @@ def test_daily_dimension_loads_equal_one_load(spark, scratch, data_root, folder)
             assert daily.select(key).distinct().count() == daily.count()
             daily, single = daily.drop(key), single.drop(key)
         assert_same_rows(rows_of(daily), rows_of(single))
+
+
+def test_category_weights_move_to_the_totals(spark):
+    rows = [("s1", "c1", "Tinto"), ("s2", "c1", "Tinto"), ("s3", "c2", "Branco")]
+    sales = spark.createDataFrame(rows, "sale_id string, customer_id string, category string").selectExpr(
+        "*", "DATE'2025-01-01' sale_date", "'x' city", "'y' state", "'z' origin_country", "'1.00' price", "2 quantity", "'concluída' status"
+    )
+    products = sales.select("sale_id", "category")
+    customers = sales.selectExpr("customer_id", "'n' customer_name", "'e' customer_email").distinct()
+    key, off = "spark.sql.autoBroadcastJoinThreshold", "-1"
+    before = spark.conf.get(key)
+    spark.conf.set(key, off)
+    try:
+        fact = _star.completed_fact_fanout(sales, None, products, customers)
+        # Only the product counts are dealt out by category alone.
+        plan = fact._jdf.queryExecution().executedPlan().toString()
+        assert len(re.findall(r"hashpartitioning\(category#\d+, ", plan)) == 1
+        assert {(r.category, r.quantity_sold, r.value_sold) for r in fact.collect()} == {("Tinto", 8.0, 4.0), ("Branco", 2.0, 1.0)}
+    finally:
+        spark.conf.set(key, before)
