@@ -45,6 +45,13 @@ def test_landing_folders_and_counts(spark, chain):
     assert files.where(F.col("size_bytes") > 0).count() >= len(expected)
 
 
+def test_layer_tables_are_stored_compactly(spark, chain):
+    lake, *_ = chain
+    for name in (lake.table("bronze", "vendas_canal_03"), lake.table("silver", "vendas_canal_03"), lake.table("silver", layers.COMBINED_TABLE)):
+        files = spark.table(name).select("_metadata.file_name").distinct().collect()
+        assert files and all(r.file_name.endswith(".zstd.parquet") for r in files)
+
+
 def test_colliding_folders_rejected(spark, scratch):
     df = spark.createDataFrame([(1,)], "x int")
     with pytest.raises(layers.LandingCollisionError):
