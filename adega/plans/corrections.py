@@ -1,6 +1,6 @@
 """Taking rows back out of a loaded lakehouse: faulty deliveries, and personal data of customers who have left.
 
-Both change the stored layers from the bottom up and then rebuild the gold tables, so that
+Both change the stored layers from the bottom up and then bring the gold tables in line, so that
 afterwards every layer is what a load of the corrected rows would have given. Running a
 correction again changes nothing, and completes one that was stopped.
 """
@@ -14,16 +14,20 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from adega.functions.dates import utc_date
+from adega.operators import star
 from adega.operators.latest import latest_rows
 from adega.plans import gold, layers
 from adega.session import pin, work_path
-from adega.sources import catalog, tables
+from adega.sources import catalog, parts, tables
 from adega.sources.catalog import Lakehouse
 from adega.sources.csv import read_csv, write_csv
 from adega.sources.storage import write_parquet
 
 REMOVED_ID = "removido"
 
+# So many ids fit in the memory of every task's process; more are joined by moving the rows.
+IDS_IN_MEMORY = 2_000_000
+
 
 def withdraw_delivery(spark: SparkSession, lake: Lakehouse, source_table: str, year: int) -> DataFrame:
     """Take a source table's rows extracted in ``year`` (UTC) out of every layer.
@@ -76,8 +80,36 @@ def without_person(rows: DataFrame, inactive: DataFrame) -> DataFrame:
     return joined.select(*[changes.get(c, F.col(c)).alias(c) for c in rows.columns])
 
 
+def _for_join(ids: DataFrame) -> DataFrame:
+    """Stored ids, sent to every task if they fit there, so that the rows joined with them needn't move."""
+    return F.broadcast(ids) if ids.count() <= IDS_IN_MEMORY else ids
+
+
+def purge_from_gold(spark: SparkSession, lake: Lakehouse, inactive: DataFrame) -> None:
+    """Replace inactive customers in the customer dimension and the fact, the gold tables that name them.
+
+    Their fact rows are summed under the removed id. Months without one aren't rewritten.
+    """
+    name = lake.table("gold", gold.DIM_CUSTOMER)
+    people = without_person(spark.table(name), inactive)
+    removed = F.col("customer_id") == REMOVED_ID
+    catalog.replace_table(people.where(~removed).unionByName(people.where(removed).distinct()), name, bucket_by=["customer_id"])
+
+    name = lake.table("gold", gold.FACT)
+    stored = spark.table(name)
+    month = F.make_date("year", "month", F.lit(1)).alias(parts.PART)
+    day = ["customer_id", *star.DATE_KEY]
+    old = stored.join(inactive, "customer_id", "left_semi").unionByName(stored.where(removed)).select(*day, month)
+    sums = without_person(stored, inactive).where(removed).groupBy(*star.FACT_KEY).agg(
+        F.sum("quantity_sold").alias("quantity_sold"),
+        F.sum(F.col("value_sold").cast("decimal(38,4)")).cast("double").alias("value_sold"),
+    )
+    parts.replace_rows(spark, name, old, sums.select("*", month), day)
+
+
 def purge_from_layers(spark: SparkSession, lake: Lakehouse, inactive: DataFrame) -> None:
     """Replace inactive customers in landing, bronze, silver and gold; their sales stay in all totals."""
+    inactive = _for_join(inactive)
     for folder in catalog.list_subfolders(spark, lake.landing_path):
         path = f"{lake.landing_path}/{folder}"
         # Stored first, because the folder can't be replaced while it is read.
@@ -87,7 +119,7 @@ def purge_from_layers(spark: SparkSession, lake: Lakehouse, inactive: DataFrame)
     for name in [*stored, lake.table("silver", layers.COMBINED_TABLE)]:
         if catalog.table_exists(spark, name):
             catalog.replace_table(without_person(spark.table(name), inactive), name)
-    layers.build_gold_from_silver(spark, lake)
+    purge_from_gold(spark, lake, inactive)
 
 
 def find_in_layers(spark: SparkSession, lake: Lakehouse, ids: DataFrame) -> DataFrame:
@@ -98,7 +130,7 @@ def find_in_layers(spark: SparkSession, lake: Lakehouse, ids: DataFrame) -> Data
         places += [(layer, spark.table(lake.table(layer, n))) for layer in ("bronze", "silver") if catalog.table_exists(spark, lake.table(layer, n))]
     places += [("gold", spark.table(lake.table("gold", t))) for t in (gold.DIM_CUSTOMER, gold.FACT)]
     every = reduce(DataFrame.unionByName, [df.select(F.lit(place).alias("place"), "customer_id") for place, df in places])
-    return every.join(ids, "customer_id", "left_semi").groupBy("place").agg(F.count(F.lit(1)).alias("rows"))
+    return every.join(_for_join(ids), "customer_id", "left_semi").groupBy("place").agg(F.count(F.lit(1)).alias("rows"))
 
 
 def run_withdraw_delivery(spark: SparkSession, folder: str, source_table: str = "Vendas Canal 04", year: int = 2025) -> DataFrame:

@@ -65,6 +65,10 @@ def test_purged_customers_leave_only_their_sales(spark, data_root):
     assert corrections.find_in_layers(spark, lake, inactive).count() == 0
     fact = spark.table(lake.table("gold", gold.FACT))
     assert_same_rows(rows_of(total()), before)
+    # Gold is what a rebuild from the purged silver rows gives.
+    purged = layers.silver_sales_rows(spark.table(lake.table("silver", layers.COMBINED_TABLE)))
+    assert_same_rows(rows_of(fact), rows_of(fact_from_sales(purged)))
+    assert_same_rows(rows_of(spark.table(lake.table("gold", gold.DIM_CUSTOMER))), rows_of(star.customer_members(purged)))
 
 
 def test_sales_after_a_purge_equal_sql(spark, data_root):
