@@ -344,3 +344,10 @@ def test_category_weights_move_to_the_totals(spark):
         assert {(r.category, r.quantity_sold, r.value_sold) for r in fact.collect()} == {("Tinto", 8.0, 4.0), ("Branco", 2.0, 1.0)}
     finally:
         spark.conf.set(key, before)
+
+
+def test_keys_of_rows_that_lie_in_ranges(spark):
+    ids = [None, *[f"s{i:03d}" for i in range(50)]]
+    ranges = spark.createDataFrame([(i,) for i in reversed(ids)], "id string").repartitionByRange(4, "id")
+    keyed = assign_keys(ranges, ["id"], "key", start=7, ranged=True)
+    assert {(r.id, r.key) for r in keyed.collect()} == {(x, i) for i, x in enumerate(ids, 8)}
