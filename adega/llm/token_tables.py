@@ -14,6 +14,8 @@ from adega.llm import tables
 from adega.llm.encoding import word_encoder
 
 ID_BYTES = 4
+# About so much text is encoded at a time.
+SLICE_BYTES = 8 << 20
 
 
 def narrowed(tokens: bytes, id_type: str) -> bytes:
@@ -39,9 +41,10 @@ def token_table(
         encoder, row, before = word_encoder(tokenizer), 0, 0
         part = TaskContext.get().partitionId()
         for whole in batches:
-            for start in range(0, whole.num_rows, 512):
-                batch = whole.slice(start, 512)
-                tokens = [encoder.encode(text) + end for text in batch.column(1).to_pylist()]
+            step = max(1, min(2048, whole.num_rows * SLICE_BYTES // max(1, whole.nbytes)))
+            for start in range(0, whole.num_rows, step):
+                batch = whole.slice(start, step)
+                tokens = [ids + end for ids in encoder.encode_all(batch.column(1))]
                 size = batch.num_rows
                 ends = before + np.cumsum([len(t) // ID_BYTES for t in tokens])
                 if id_type != "<u4":
