@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from adega.functions.dates import utc_date
 from adega.operators import star
-from adega.operators.latest import latest_rows
+from adega.operators.latest import latest_rows, match_digests, sendable
 from adega.plans import gold, layers
 from adega.session import pin, work_path
 from adega.sources import catalog, parts, tables
@@ -40,7 +40,12 @@ def withdraw_delivery(spark: SparkSession, lake: Lakehouse, source_table: str, y
     rows = layers.silver_sales_rows(spark.table(combined))
     faulty = (F.col("source_table") == source_table) & (F.year(utc_date("extracted_at")) == year)
     withdrawn = pin(rows.where(faulty).groupBy("sale_id").agg(F.max("extracted_at").alias("_withdrawn")))
-    left = rows.where(~F.coalesce(faulty, F.lit(False))).join(withdrawn, "sale_id", "left_semi")
+    left = rows.where(~F.coalesce(faulty, F.lit(False)))
+    digests = sendable(withdrawn.select(F.xxhash64("sale_id").alias("_digest")).distinct())
+    if digests is not None:
+        # Leaves few rows to be moved by the exact join.
+        left = match_digests(left, ["sale_id"], digests)
+    left = left.join(withdrawn, "sale_id", "left_semi")
     remaining = pin(latest_rows(left.select("sale_id", "extracted_at", "status", "price"), ["sale_id"], ["extracted_at"]))
 
     folder = layers.landing_folder(source_table)

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import re
 
 import pytest
@@ -11,6 +12,7 @@ from adega.operators.keys import assign_keys, extend_keys
 from adega.operators.merge import MergeConflictError, merge_upsert
 from adega.plans import gold
 from adega.operators import star as _star
+from adega.plans.current import CURRENT_SALES_SCHEMA
 from adega.plans.gold_model import COMPLETED_SALES_FACT_SQL
 from adega.sources import catalog, parts, tables
 from tests.helpers import assert_matches_sql, assert_same_rows, duck, rows_of
@@ -351,3 +353,23 @@ def test_keys_of_rows_that_lie_in_ranges(spark):
     ranges = spark.createDataFrame([(i,) for i in reversed(ids)], "id string").repartitionByRange(4, "id")
     keyed = assign_keys(ranges, ["id"], "key", start=7, ranged=True)
     assert {(r.id, r.key) for r in keyed.collect()} == {(x, i) for i, x in enumerate(ids, 8)}
+
+
+def test_first_load_takes_products_from_the_latest_row_without_moving_single_sales(spark, scratch):
+    # Made-up sales: "a" changes its category, "b" and "c" tie on the time of their customer's latest row.
+    at = lambda day: dt.datetime(2025, 1, day, tzinfo=dt.timezone.utc)
+    row = lambda sale, customer, name, category, day: (
+        sale, dt.date(2025, 1, 1), customer, name, None, "X", "SP", category, "l", "v", "Chile", 12.5, "10.00", 1, "concluída", "t", at(day)
+    )
+    rows = [row("a", "1", "Ana", "Tinto", 2), row("a", "1", "Ana B", "Branco", 3), row("b", "2", "Zoe", "Tinto", 5), row("c", "2", "Bia", "Tinto", 5)]
+    sales = spark.createDataFrame(rows, CURRENT_SALES_SCHEMA)
+    repeated = _star.repeated_sales(sales)
+    assert repeated.count() == 1
+    assert_same_rows(rows_of(_star.sale_product_members(sales, repeated)), rows_of(_star.sale_product_members(sales)))
+    lake = catalog.isolated_lakehouse(f"{scratch}/first-load")
+    catalog.create_layers(spark, lake)
+    fact = gold.load_star(spark, lake, sales)
+    found = {(r.customer_id, r.customer_name, r.category, r.quantity_sold) for r in fact.collect()}
+    assert found == {("1", "Ana B", "Branco", 2.0), ("2", "Bia", "Tinto", 2.0)}
+    keys = sorted(r.product_key for r in spark.table(lake.table("gold", gold.DIM_SALE_PRODUCT)).collect())
+    assert keys == [1, 2, 3]
