@@ -373,3 +373,29 @@ def test_first_load_takes_products_from_the_latest_row_without_moving_single_sal
     assert found == {("1", "Ana B", "Branco", 2.0), ("2", "Bia", "Tinto", 2.0)}
     keys = sorted(r.product_key for r in spark.table(lake.table("gold", gold.DIM_SALE_PRODUCT)).collect())
     assert keys == [1, 2, 3]
+
+
+def test_fact_moves_the_key_of_a_place_instead_of_its_names(spark):
+    at = dt.datetime(2024, 1, 9)
+    # Made-up sales: s2 was extracted twice, s4 has no city, s5 has another status.
+    rows = [
+        ("s1", dt.date(2024, 1, 5), "c1", "Ana", None, "Natal", "RN", "Tinto", "10.00", 2, "concluída", at),
+        ("s2", dt.date(2024, 1, 5), "c1", "Ana", None, "Natal", "RN", "Tinto", "10.00", 1, "concluída", at),
+        ("s2", dt.date(2024, 1, 5), "c1", "Ana", None, "Natal", "RN", "Branco", "10.00", 1, "concluída", at + dt.timedelta(1)),
+        ("s3", None, "c2", "Rui", "r@x.example", "Caicó", "RN", "Tinto", "1,000.00", 3, "concluída", at),
+        ("s4", dt.date(2024, 1, 5), "c2", "Rui", "r@x.example", None, "RN", "Tinto", "7.00", 3, "concluída", at),
+        ("s5", dt.date(2024, 1, 5), "c2", "Rui", "r@x.example", "Caicó", "RN", "Tinto", "7.00", 3, "pendente", at),
+    ]
+    sales = spark.createDataFrame(
+        rows,
+        "sale_id string, sale_date date, customer_id string, customer_name string, customer_email string, city string, "
+        "state string, category string, price string, quantity int, status string, extracted_at timestamp",
+    ).selectExpr("*", "'Chile' AS origin_country", "'Serra' AS label", "'Merlot' AS variety", "12.5D AS abv")
+    places = assign_keys(_star.location_members(sales), _star.LOCATION_KEY, "location_key")
+    products, customers = _star.sale_product_members(sales), _star.customer_members(sales)
+    for repeated in (None, _star.repeated_sales(sales)):
+        keyed = _star.keyed_fact(sales, places, products, customers, repeated)
+        assert not set(_star.LOCATION_KEY) & set(keyed.columns)
+        named = keyed.join(places, "location_key").select(*_star.FACT_COLUMNS)
+        assert named.count() == 3
+        assert_same_rows(rows_of(named), rows_of(_star.completed_fact(sales, places, products, customers)))
