@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from adega.functions.dates import utc_date
 from adega.operators import star
-from adega.operators.latest import latest_rows, match_digests, sendable
+from adega.operators.latest import digests_of, latest_rows, match_digests
 from adega.plans import gold, layers
 from adega.session import pin, work_path
 from adega.sources import catalog, parts, tables
@@ -33,28 +33,34 @@ def withdraw_delivery(spark: SparkSession, lake: Lakehouse, source_table: str, y
     """Take a source table's rows extracted in ``year`` (UTC) out of every layer.
 
     Returns one row per sale that had one: the state that remains, and whether the sale is ``removed``, has ``reverted``
-    to an earlier state or is ``unaffected``. Only this table's bronze and silver tables are rewritten. Delete the delivery
-    from the landing area as well, or a later refresh loads it again.
+    to an earlier state or is ``unaffected``. Only this table's bronze and silver tables are rewritten, and gold changes where
+    the delivery had a part in it. Delete the delivery from the landing area as well, or a later refresh loads it again.
     """
     combined = lake.table("silver", layers.COMBINED_TABLE)
     rows = layers.silver_sales_rows(spark.table(combined))
     faulty = (F.col("source_table") == source_table) & (F.year(utc_date("extracted_at")) == year)
-    withdrawn = pin(rows.where(faulty).groupBy("sale_id").agg(F.max("extracted_at").alias("_withdrawn")))
-    left = rows.where(~F.coalesce(faulty, F.lit(False)))
-    digests = sendable(withdrawn.select(F.xxhash64("sale_id").alias("_digest")).distinct())
-    if digests is not None:
-        # Leaves few rows to be moved by the exact join.
-        left = match_digests(left, ["sale_id"], digests)
+    gone = pin(rows.where(faulty).select("sale_id", "extracted_at", "customer_id", "sale_date", *star.LOCATION_KEY))
+    rest = rows.where(~F.coalesce(faulty, F.lit(False)))
+    withdrawn = gone.groupBy("sale_id").agg(F.max("extracted_at").alias("_withdrawn"))
+    digests = digests_of(gone, ["sale_id"])
+    # Leaves few rows to be moved by the exact join.
+    left = rest if digests is None else match_digests(rest, ["sale_id"], digests)
     left = left.join(withdrawn, "sale_id", "left_semi")
     remaining = pin(latest_rows(left.select("sale_id", "extracted_at", "status", "price"), ["sale_id"], ["extracted_at"]))
 
+    def withdraw_from(name: str) -> None:
+        extracted = F.col("extracted_at").try_cast("timestamp")
+        found = (F.col("source_table") == source_table) & (F.year(utc_date(extracted)) == year)
+        catalog.replace_table(spark.table(name).where(~F.coalesce(found, F.lit(False))), name)
+
     folder = layers.landing_folder(source_table)
-    for name in (lake.table("bronze", folder), lake.table("silver", folder), combined):
+    for name in (lake.table("bronze", folder), lake.table("silver", folder)):
         if catalog.table_exists(spark, name):
-            extracted = F.col("extracted_at").try_cast("timestamp")
-            gone = (F.col("source_table") == source_table) & (F.year(utc_date(extracted)) == year)
-            catalog.replace_table(spark.table(name).where(~F.coalesce(gone, F.lit(False))), name)
-    layers.build_gold_from_silver(spark, lake)
+            withdraw_from(name)
+    gold.withdraw_rows(spark, lake, rest, gone)
+    # Last, because a run that stopped earlier finds the delivery here when it is started again.
+    if not gone.isEmpty():
+        withdraw_from(combined)
 
     outcome = (
         F.when(F.col("extracted_at").isNull(), "removed")

@@ -9,8 +9,9 @@ from pyspark.sql import functions as F
 
 from adega.operators import star
 from adega.plans import corrections, gold, layers, orders
+from adega.plans.current import CURRENT_SALES_SCHEMA
 from adega.plans.gold_model import fact_from_sales
-from adega.sources import tables
+from adega.sources import parts, tables
 from tests.helpers import assert_matches_sql, assert_same_rows, rows_of
 
 
@@ -50,6 +51,55 @@ def test_a_withdrawn_delivery_leaves_no_trace(spark, data_root):
     assert corrections.withdraw_delivery(spark, lake, "Vendas Canal 04", 2025).count() == 0
 
 
+def _sale(sale, table, day, extracted, customer, name, city="Natal", category="Tinto"):
+    at = dt.datetime.fromisoformat(extracted).replace(tzinfo=dt.timezone.utc)
+    return (sale, dt.date.fromisoformat(day), customer, name, None, city, "RN", category, "Serra", "Merlot", "Chile", 12.5, "10.00", 2, "concluída", table, at)
+
+
+def test_withdrawing_changes_only_the_gold_rows_it_touches(spark, scratch, monkeypatch):
+    # Made-up sales: the delivery renamed c1, changed the category of s4, and brought a customer and a place of its own.
+    rows = [
+        _sale("s1", "Vendas Canal 01", "2024-01-05", "2024-01-06", "c1", "Ana"),
+        _sale("s2", "Vendas Canal 04", "2025-02-01", "2025-02-02", "c1", "ANA"),
+        _sale("s3", "Vendas Canal 01", "2024-03-05", "2024-03-06", "c2", "Rui"),
+        _sale("s4", "Vendas Canal 04", "2024-05-05", "2024-05-06", "c3", "Eva"),
+        _sale("s4", "Vendas Canal 04", "2024-05-05", "2025-06-01", "c3", "Eva", category="Branco"),
+        _sale("s5", "Vendas Canal 04", "2025-07-01", "2025-07-02", "c4", "Ivo", city="Caicó"),
+    ]
+    folder = f"{scratch}/one-delivery"
+    spark.createDataFrame(rows, CURRENT_SALES_SCHEMA).write.parquet(tables.table_path(folder, tables.WINE_SALES))
+    lake = layers.loaded_lakehouse(spark, folder)
+    fact = lake.table("gold", gold.FACT)
+    march = lambda: rows_of(parts.part_files(spark, fact).where("part = DATE '2024-03-01'"))
+    before = march()
+
+    replace = parts.replace_matching
+
+    def stopping(spark, name, *args):
+        if name == fact:
+            raise KeyboardInterrupt
+        replace(spark, name, *args)
+
+    monkeypatch.setattr(parts, "replace_matching", stopping)
+    with pytest.raises(KeyboardInterrupt):
+        corrections.withdraw_delivery(spark, lake, "Vendas Canal 04", 2025)
+    monkeypatch.undo()
+    found = corrections.withdraw_delivery(spark, lake, "Vendas Canal 04", 2025)
+    assert {r.sale_id: r.outcome for r in found.collect()} == {"s2": "removed", "s4": "reverted", "s5": "removed"}
+    assert before and march() == before
+
+    rest = tables.wine_sales(spark, folder).where("source_table = 'Vendas Canal 01' OR year(extracted_at) = 2024")
+    expected = {
+        gold.FACT: fact_from_sales(rest),
+        gold.DAILY_SALES: star.daily_summary(rest),
+        gold.DIM_CUSTOMER: star.customer_members(rest),
+        gold.DIM_LOCATION: star.location_members(rest),
+        gold.DIM_SALE_PRODUCT: star.sale_product_members(rest),
+    }
+    for name, wanted in expected.items():
+        assert_same_rows(rows_of(spark.table(lake.table("gold", name)).select(*wanted.columns)), rows_of(wanted))
+
+
 def test_purged_customers_leave_only_their_sales(spark, data_root):
     folder = f"{data_root}/odd"
     sales, accounts = tables.wine_sales(spark, folder), tables.customer_accounts(spark, folder)
